@@ -475,3 +475,148 @@ def duplicate_activity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def active_employees_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     from perkflow.plans.reports import active_employees_approx as report
     return report(Tables(spark, tables_dir).activities)
+
+
+# ---------------------------------------------------------------- streams, sinks and the store
+
+def _changes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from perkflow.sources.changes import change_stream_source as source
+    return source(spark, path=tables_dir, file_pattern="activity_changes.parquet")
+
+
+def _run_lake_stream(spark: SparkSession, tables_dir: str, root: str) -> str:
+    from perkflow.streaming.lake_stream import activities_to_lake as run
+    _, norm = _norm(spark, tables_dir)
+    path = f"{root}/lake/activities"
+    run(_changes_stream(spark, tables_dir), norm.dimensions["sports"], path, f"{root}/checkpoints/lake")
+    return path
+
+
+def activities_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the change topic into the lake activities folder, then read it back."""
+    from perkflow.sources import lake
+    from perkflow.session import run_folder
+    root = run_folder(spark, "lake-stream")
+    return lake.read(spark, _run_lake_stream(spark, tables_dir, root))
+
+
+def change_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message of the topic exactly once, as raw bytes, via a checkpointed stream."""
+    from perkflow.sources import lake
+    from perkflow.session import run_folder
+    from perkflow.streaming.lake_stream import checkpointed_append
+    root = run_folder(spark, "topic-copy")
+    checkpointed_append(_changes_stream(spark, tables_dir), f"{root}/messages", f"{root}/checkpoints/reader")
+    return lake.read(spark, f"{root}/messages")
+
+
+def lake_current_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the change stream into the keyed current-activities lake table and read it."""
+    from perkflow.session import run_folder
+    from perkflow.streaming.upsert import lake_current_upsert as run, read_current
+    root = run_folder(spark, "upsert")
+    run(_changes_stream(spark, tables_dir), f"{root}/current", f"{root}/checkpoints/upsert", f"{root}/_staging")
+    return read_current(spark, f"{root}/current")
+
+
+def quiet_period_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of change messages separated by more than 60 s of quiet."""
+    from perkflow.operators.bursts import quiet_period_bursts
+    return quiet_period_bursts(Tables(spark, tables_dir).activity_changes)
+
+
+def lake_stream_with_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lake stream with a benefits refresh per quiet period; returns the benefits after the last refresh."""
+    from perkflow.sources import lake
+    from perkflow.session import run_folder
+    from perkflow.streaming.refresh import lake_stream_with_refresh as run
+    root = run_folder(spark, "lake-refresh")
+    _, norm = _norm(spark, tables_dir)
+    benefits_path = f"{root}/lake/benefits"
+
+    def refresh() -> None:
+        lake.overwrite(benefits_frame(spark, tables_dir), benefits_path)
+
+    run(_changes_stream(spark, tables_dir), norm.dimensions["sports"], f"{root}/lake/activities",
+        f"{root}/checkpoints/lake", refresh)
+    return lake.read(spark, benefits_path)
+
+
+def streaming_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest landed feed replies as a stream; returns the appended activities."""
+    from perkflow import schemas
+    from perkflow.sources import lake
+    from perkflow.session import run_folder
+    from perkflow.streaming.feed_stream import streaming_feed_ingest as run
+    t, norm = _norm(spark, tables_dir)
+    root = run_folder(spark, "feed-stream")
+    stream = (spark.readStream.schema(schemas.FEED_RESPONSES).option("pathGlobFilter", "feed_responses.parquet")
+              .parquet(tables_dir))
+    run(stream, t.activities, norm.employees, norm.dimensions["sports"], f"{root}/activities_appended",
+        f"{root}/rejected_replies", f"{root}/checkpoints/feed")
+    return lake.read(spark, f"{root}/activities_appended")
+
+
+def notification_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the notifier stream; returns the outbox with one send status per text."""
+    from perkflow.sources import lake
+    from perkflow.session import run_folder
+    from perkflow.streaming.notifier import run_notifier
+    _, norm = _norm(spark, tables_dir)
+    root = run_folder(spark, "notifier")
+    run_notifier(_changes_stream(spark, tables_dir), norm.employees, norm.dimensions["sports"], f"{root}/outbox",
+                 f"{root}/rejects", f"{root}/checkpoints/notifier")
+    return lake.read(spark, f"{root}/outbox")
+
+
+def activity_notifications_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts posted by the notifier stream (``msg_partition, msg_offset, id, text``)."""
+    out = notification_sink(spark, tables_dir)
+    texts = activity_notification_texts(spark, tables_dir)
+    return texts.join(out.select("msg_partition", "msg_offset"), ["msg_partition", "msg_offset"], "left_semi")
+
+
+def activity_notification_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from perkflow.plans import notifications as N
+    _, norm = _norm(spark, tables_dir)
+    texts, _ = N.activity_notifications(_decoded(spark, tables_dir), norm.employees, norm.dimensions["sports"])
+    return texts
+
+
+def lake_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A lake folder first holding lake activities, replaced by the benefits table."""
+    from perkflow.sources import lake
+    from perkflow.session import run_folder
+    root = run_folder(spark, "overwrite")
+    path = _run_lake_stream(spark, tables_dir, root)
+    lake.overwrite(benefits_frame(spark, tables_dir), path)
+    return lake.read(spark, path)
+
+
+def publish_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the lake activities and benefits folders as ``activities`` and ``benefits``."""
+    from perkflow import schemas
+    from perkflow.sources import lake
+    from perkflow.session import run_folder
+    root = run_folder(spark, "publish")
+    acts = _run_lake_stream(spark, tables_dir, root)
+    ben = f"{root}/lake/benefits"
+    lake.overwrite(benefits_frame(spark, tables_dir), ben)
+    lake.publish(spark, "activities", acts, [f.name for f in schemas.LAKE_ACTIVITIES.fields])
+    lake.publish(spark, "benefits", ben, [f.name for f in schemas.BENEFITS.fields])
+    a = spark.table("activities").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("activities").alias("name"), "row_count")
+    b = spark.table("benefits").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("benefits").alias("name"), "row_count")
+    return a.unionByName(b)
+
+
+def bootstrap_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First run into an empty store: tables, dimensions, employees, seeded history; row counts after."""
+    from perkflow.plans.bootstrap import bootstrap_store as run
+    from perkflow.session import run_folder
+    t = Tables(spark, tables_dir)
+    return run(t.hr_sheet, t.sport_sheet, run_folder(spark, "store"))
+
+
+def workbook_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HR sheet rows with the declared schema and their sheet position."""
+    return Tables(spark, tables_dir).hr_sheet

@@ -72,3 +72,37 @@ def read(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p))
+
+
+def create_tables(spark: SparkSession, root: str, tables: dict) -> list[str]:
+    """Create each missing table of ``tables`` (name -> schema) under ``root``; existing ones are left alone."""
+    created = []
+    for name, schema in tables.items():
+        path = f"{root.rstrip('/')}/{name}"
+        if not exists(spark, path):
+            spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+            created.append(name)
+    return created
+
+
+def read_table(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}")
+
+
+def publish(spark: SparkSession, name: str, path: str, columns: list[str]) -> None:
+    """Make a lake folder queryable as ``name``.
+
+    The view is SQL text over the folder, re-resolved at each query, so later
+    batch appends are visible without registering again. A replaced table is
+    re-published by :func:`overwrite_published` to point at its new version.
+    """
+    src = current_path(spark, path)
+    cols = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT {cols} FROM parquet.`{src}`")
+
+
+def overwrite_published(rows: DataFrame, path: str, name: str, fmt: str = "parquet") -> str:
+    """Replace a published table and keep its name pointing at the new contents."""
+    target = overwrite(rows, path, fmt)
+    publish(rows.sparkSession, name, path, rows.columns)
+    return target
