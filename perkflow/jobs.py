@@ -348,17 +348,15 @@ def congratulation_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def activity_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Congratulation texts; rejects and the outbox with send statuses are written beside them."""
-    from perkflow.plans import notifications as N
+    """Run the notifier stream over the topic; returns the texts it built and posted."""
+    from perkflow.sources import lake
     from perkflow.session import run_folder
+    from perkflow.streaming.notifier import run_notifier
     _, norm = _norm(spark, tables_dir)
-    texts, rejects = N.activity_notifications(_decoded(spark, tables_dir), norm.employees, norm.dimensions["sports"])
     root = run_folder(spark, "notifications")
-    texts.write.mode("errorifexists").parquet(f"{root}/texts")
-    written = spark.read.parquet(f"{root}/texts")
-    rejects.write.mode("errorifexists").parquet(f"{root}/rejects")
-    N.post_messages(N.outbox(written), N.outbox_poster).write.mode("errorifexists").parquet(f"{root}/outbox")
-    return written
+    run_notifier(_changes_stream(spark, tables_dir), norm.employees, norm.dimensions["sports"], f"{root}/outbox",
+                 f"{root}/rejects", f"{root}/checkpoints/notifier", texts_path=f"{root}/texts")
+    return lake.read(spark, f"{root}/texts")
 
 
 def enrich_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -569,20 +567,6 @@ def notification_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read(spark, f"{root}/outbox")
 
 
-def activity_notifications_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Texts posted by the notifier stream (``msg_partition, msg_offset, id, text``)."""
-    out = notification_sink(spark, tables_dir)
-    texts = activity_notification_texts(spark, tables_dir)
-    return texts.join(out.select("msg_partition", "msg_offset"), ["msg_partition", "msg_offset"], "left_semi")
-
-
-def activity_notification_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from perkflow.plans import notifications as N
-    _, norm = _norm(spark, tables_dir)
-    texts, _ = N.activity_notifications(_decoded(spark, tables_dir), norm.employees, norm.dimensions["sports"])
-    return texts
-
-
 def lake_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A lake folder first holding lake activities, replaced by the benefits table."""
     from perkflow.sources import lake

@@ -20,7 +20,7 @@ from perkflow.streaming.sinks import run_available
 
 
 def notify_batch(employees: DataFrame, sports: DataFrame, outbox_path: str, rejects_path: str,
-                 post: Callable[[str, str, str], str], policy: NotifyPolicy):
+                 post: Callable[[str, str, str], str], policy: NotifyPolicy, texts_path: str | None = None):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch.isEmpty():
@@ -28,6 +28,9 @@ def notify_batch(employees: DataFrame, sports: DataFrame, outbox_path: str, reje
         texts, rejects = N.activity_notifications(cdc.cdc_decode(batch), employees, sports, policy)
         if not rejects.isEmpty():
             lake.append_batch(rejects, rejects_path, batch_id)
+        if texts_path:
+            lake.append_batch(texts, texts_path, batch_id)
+            texts = lake.read(spark, f"{texts_path}/{lake.BATCH_COLUMN}={int(batch_id)}")
         pending = N.outbox(texts, policy)
         if lake.exists(spark, outbox_path):
             sent = lake.read(spark, outbox_path).select(*cdc.MSG_KEY)
@@ -40,6 +43,8 @@ def notify_batch(employees: DataFrame, sports: DataFrame, outbox_path: str, reje
 
 def run_notifier(changes_stream: DataFrame, employees: DataFrame, sports: DataFrame, outbox_path: str,
                  rejects_path: str, checkpoint: str, post: Callable[[str, str, str], str] = N.outbox_poster,
-                 policy: NotifyPolicy = NotifyPolicy(), timeout_seconds: float | None = None) -> None:
-    run_available(changes_stream, notify_batch(employees, sports, outbox_path, rejects_path, post, policy),
+                 policy: NotifyPolicy = NotifyPolicy(), timeout_seconds: float | None = None,
+                 texts_path: str | None = None) -> None:
+    """Run the notifier over every available message; texts are also kept under ``texts_path`` if given."""
+    run_available(changes_stream, notify_batch(employees, sports, outbox_path, rejects_path, post, policy, texts_path),
                   checkpoint, timeout_seconds)
