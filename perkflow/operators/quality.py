@@ -25,8 +25,9 @@ def distinct_replies(feed: DataFrame) -> DataFrame:
 
 def reply_checks(feed: DataFrame) -> DataFrame:
     """Per distinct reply: element counts breaking each rule, and whether the body is an array."""
-    r = distinct_replies(feed).withColumn("_els", FD.body_elements(F.col("body")))
-    els = F.col("_els")
+    r = (distinct_replies(feed).withColumn("_els", FD.body_elements(F.col("body")))
+         .withColumn("_p", FD.parsed_elements(F.col("_els"))))
+    els = F.col("_p")
 
     def count(pred):
         return F.size(F.filter(els, pred)).cast("bigint")
@@ -34,11 +35,11 @@ def reply_checks(feed: DataFrame) -> DataFrame:
     return r.select(
         *FD.REPLY_KEY, "http_status",
         (F.col("http_status") == 200).alias("status_ok"),
-        els.isNotNull().alias("body_ok"),
-        count(lambda x: FD.sport_unexpected(x)).alias("unexpected_count"),
-        count(lambda x: FD.bad_time(x, "start_date")).alias("bad_start"),
-        count(lambda x: FD.bad_time(x, "end_date")).alias("bad_end"),
-        count(lambda x: FD.null_time(x, "start_date") | FD.null_time(x, "end_date")).alias("null_dates"),
+        F.col("_els").isNotNull().alias("body_ok"),
+        count(lambda p: FD.sport_unexpected_parsed(p)).alias("unexpected_count"),
+        count(lambda p: FD.bad_time_parsed(p, "start_date")).alias("bad_start"),
+        count(lambda p: FD.bad_time_parsed(p, "end_date")).alias("bad_end"),
+        count(lambda p: FD.null_time_parsed(p, "start_date") | FD.null_time_parsed(p, "end_date")).alias("null_dates"),
     )
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,13 +33,26 @@ class IngestResult:
     loads: DataFrame         # per accepted reply: loaded, n_loaded, violation
     rejected: DataFrame      # rejected replies with reason
     gate: DataFrame          # every reply: accepted, reason
+    cached: tuple = ()       # inputs kept in memory while the outputs are used
+
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
 
 
 def accepted_elements(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Parsed elements of accepted replies, plus the gate and the rejected replies."""
-    accepted, rejected = Q.split_replies(feed)
-    el = FD.conform_types(FD.activity_feed_fetch(accepted)).withColumnRenamed("el_id_employee", "id_employee")
-    return el, Q.validate_replies(feed), rejected
+    """Parsed elements of accepted replies, plus the gate and the rejected replies.
+
+    The gate and the elements are each read several times by the ingest, so
+    they are kept (memory, spilling to disk) instead of re-parsing every body.
+    """
+    gate = Q.validate_replies(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    replies = Q.distinct_replies(feed)
+    accepted = replies.join(gate.where("accepted").select(*FD.REPLY_KEY), FD.REPLY_KEY, "left_semi")
+    rejected = replies.join(gate.where(~F.col("accepted")).select(*FD.REPLY_KEY, "reason"), FD.REPLY_KEY, "inner")
+    el = (FD.conform_types(FD.activity_feed_fetch(accepted)).withColumnRenamed("el_id_employee", "id_employee")
+          .persist(StorageLevel.MEMORY_AND_DISK))
+    return el, gate, rejected
 
 
 def stored_pairs(stored: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -109,4 +123,4 @@ def ingest_activities(feed: DataFrame, stored: DataFrame, employees: DataFrame,
                      F.when(F.col("violation").isNull(), F.coalesce(F.col("n"), F.lit(0))).otherwise(F.lit(0))
                      .cast("bigint").alias("n_loaded"),
                      "violation"))
-    return IngestResult(rows=rows, loads=loads, rejected=rejected, gate=gate)
+    return IngestResult(rows=rows, loads=loads, rejected=rejected, gate=gate, cached=(el, gate))

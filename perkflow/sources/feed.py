@@ -29,37 +29,39 @@ def body_elements(body: Column) -> Column:
 
 
 def parse_feed_time(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` (or with ``T``) naming a real time, as a zone-less timestamp, else null."""
-    def part(i):
-        return F.regexp_extract(text, _TIME_PATTERN, i).cast("int")
-    well_formed = text.rlike(_TIME_PATTERN)
-    stamp = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
-    return F.when(well_formed & (part(6) < 60), stamp)
+    """``yyyy-MM-dd HH:mm:ss`` (or with ``T``) naming a real time, as a zone-less timestamp, else null.
 
+    The pattern check makes the accepted forms exact; the cast then rejects
+    impossible dates and times (month 13, hour 25, 30 February).
+    """
+    return F.when(text.rlike(_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
-def typed_element(text: Column) -> Column:
-    return F.from_json(text, schemas.FEED_ELEMENT_TYPED)
 
-
-def raw_element(text: Column) -> Column:
-    return F.from_json(text, schemas.FEED_ELEMENT_RAW)
+def parsed_elements(elements: Column) -> Column:
+    """Each element text parsed once into ``struct<t: typed element, r: raw checked fields>``."""
+    return F.transform(elements, lambda x: F.struct(typed_element(x).alias("t"), raw_element(x).alias("r")))
 
 
-def sport_unexpected(text: Column, valid_ids=VALID_SPORT_IDS) -> Column:
-    """The element names a sport id that is not a JSON integer of the valid set (null is fine)."""
-    typed = typed_element(text)["id_sport"]
-    raw = raw_element(text)["id_sport"]
+def sport_unexpected_parsed(p: Column, valid_ids=VALID_SPORT_IDS) -> Column:
+    typed, raw = p["t"]["id_sport"], p["r"]["id_sport"]
     return raw.isNotNull() & (typed.isNull() | ~typed.isin(*valid_ids))
 
 
-def bad_time(text: Column, field: str) -> Column:
-    """A non-null date text that does not parse."""
-    value = typed_element(text)[field]
+def bad_time_parsed(p: Column, field: str) -> Column:
+    value = p["t"][field]
     return value.isNotNull() & parse_feed_time(value).isNull()
 
 
-def null_time(text: Column, field: str) -> Column:
-    return typed_element(text)[field].isNull()
+def null_time_parsed(p: Column, field: str) -> Column:
+    return p["t"].isNull() | p["t"][field].isNull()
+
+
+def typed_element(text: Column) -> Column:
+    return F.from_json(text, schemas.FEED_ELEMENT_TYPED)
+
+
+def raw_element(text: Column) -> Column:
+    return F.from_json(text, schemas.FEED_ELEMENT_RAW)
 
 
 def activity_feed_fetch(feed: DataFrame, keep_raw: bool = False) -> DataFrame:

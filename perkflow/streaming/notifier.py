@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from perkflow.config import NotifyPolicy
@@ -25,7 +26,14 @@ def notify_batch(employees: DataFrame, sports: DataFrame, outbox_path: str, reje
         spark = batch.sparkSession
         if batch.isEmpty():
             return
-        texts, rejects = N.activity_notifications(cdc.cdc_decode(batch), employees, sports, policy)
+        decoded = cdc.cdc_live_rows(cdc.cdc_decode(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _notify(spark, decoded, batch_id)
+        finally:
+            decoded.unpersist()
+
+    def _notify(spark, decoded: DataFrame, batch_id: int) -> None:
+        texts, rejects = N.activity_notifications(decoded, employees, sports, policy)
         if not rejects.isEmpty():
             lake.append_batch(rejects, rejects_path, batch_id)
         if texts_path:

@@ -23,7 +23,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.10g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
@@ -53,11 +53,24 @@ def spark_rows(df):
     return df.columns, [tuple(norm(x) for x in r) for r in df.collect()]
 
 
+def _key(row):
+    return tuple((0, "") if v is None else (1, repr(round(v, 6)) if isinstance(v, float) else repr(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(df, sql: str, tables_dir: str):
     scols, srows = spark_rows(df)
     dcols, drows = duckdb_rows(sql, tables_dir)
     assert scols == dcols, (scols, dcols)
-    cs, cd = Counter(srows), Counter(drows)
-    only_s = list((cs - cd).elements())[:5]
-    only_d = list((cd - cs).elements())[:5]
-    assert cs == cd, f"{len(srows)} vs {len(drows)} rows; only in spark: {only_s}; only in sql: {only_d}"
+    if Counter(srows) == Counter(drows):
+        return
+    assert len(srows) == len(drows), f"{len(srows)} vs {len(drows)} rows"
+    bad = [(a, b) for a, b in zip(sorted(srows, key=_key), sorted(drows, key=_key)) if not _close(a, b)]
+    assert not bad, f"{len(bad)} rows differ, e.g. spark {bad[0][0]} vs sql {bad[0][1]}"
