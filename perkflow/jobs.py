@@ -158,7 +158,8 @@ def extra_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benefits_frame(spark: SparkSession, tables_dir: str, keep_mode_id: bool = False) -> DataFrame:
     t, norm = _norm(spark, tables_dir)
     return B.employee_benefits(norm.employees, norm.dimensions["movement_means"], t.activities, t.geocodes,
-                               t.routes, BenefitsPolicy(as_of=AS_OF), keep_mode_id=keep_mode_id)
+                               t.routes, BenefitsPolicy(as_of=AS_OF), keep_mode_id=keep_mode_id,
+                               addresses=t.hr_sheet)
 
 
 def employee_benefits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -451,7 +452,7 @@ def benefits_by_business_unit(spark: SparkSession, tables_dir: str) -> DataFrame
     from perkflow.plans.reports import benefits_by_business_unit as report
     t, norm = _norm(spark, tables_dir)
     b = B.employee_benefits(norm.employees, norm.dimensions["movement_means"], t.activities, t.geocodes, t.routes,
-                            BenefitsPolicy(as_of=AS_OF))
+                            BenefitsPolicy(as_of=AS_OF), addresses=t.hr_sheet)
     return report(b, norm.employees, norm.dimensions["business_units"])
 
 

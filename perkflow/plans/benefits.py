@@ -39,22 +39,34 @@ def trailing_year(activities: DataFrame, as_of) -> DataFrame:
     return activities.where(F.col("start_date") >= year_before(as_of))
 
 
+def activity_counts(activities: DataFrame, as_of) -> DataFrame:
+    """``id_employee, n`` over the trailing year; one partial aggregate before any join."""
+    return (trailing_year(activities.select("id_employee", "start_date"), as_of)
+            .groupBy("id_employee").agg(F.count(F.lit(1)).alias("n")))
+
+
 def activity_count(employees: DataFrame, activities: DataFrame, as_of) -> DataFrame:
     """``id_employee, n_activities`` over the trailing year, 0 for employees without any."""
-    counts = (trailing_year(activities.select("id_employee", "start_date"), as_of)
-              .groupBy("id_employee").agg(F.count(F.lit(1)).alias("n")))
-    return (employees.select("id_employee").join(counts, "id_employee", "left")
+    return (employees.select("id_employee").join(activity_counts(activities, as_of), "id_employee", "left")
             .select("id_employee", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_activities")))
 
 
 def employee_benefits(employees: DataFrame, movement_means: DataFrame, activities: DataFrame,
                       geocodes: DataFrame, routes: DataFrame, policy: BenefitsPolicy = BenefitsPolicy(),
-                      keep_mode_id: bool = False) -> DataFrame:
-    """One benefits row per employee with a commute mode."""
+                      keep_mode_id: bool = False, addresses: DataFrame | None = None) -> DataFrame:
+    """One benefits row per employee with a commute mode.
+
+    ``addresses`` may name a cheaper source of the employees' addresses (such
+    as the HR sheet rows they come from), so the employee plan is evaluated
+    once; distances are looked up per distinct address and joined back.
+    """
     base = employees_with_commute(employees, movement_means)
-    km = geo.commute_distance(base, geocodes, routes, policy.office_address)
-    n = activity_count(base, activities, policy.as_of)
-    out = (base.join(km, "id_employee", "left").join(n, "id_employee", "left")
+    per_address = geo.address_km(addresses if addresses is not None else base, geocodes, routes,
+                                 policy.office_address)
+    n = activity_counts(activities, policy.as_of)
+    out = (base.join(per_address, "address", "left").withColumnRenamed("km", "home_office_distance_km")
+           .join(n, "id_employee", "left")
+           .withColumn("n_activities", F.coalesce(F.col("n"), F.lit(0)))
            .select("*",
                    rules.commute_bonus(F.col("income"), F.col("id_movement_means"), policy).alias("bonus"),
                    rules.commute_anomaly(F.col("id_movement_means"), F.col("home_office_distance_km"),
