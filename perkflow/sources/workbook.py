@@ -1,0 +1,90 @@
+"""Workbook sheets (``.xlsx``) read as rows with a declared schema and their sheet position.
+
+Files are read with ``binaryFile`` and parsed inside the tasks (an ``.xlsx``
+is a zip of XML parts), one task per file, so a folder of workbooks is read
+in parallel. The first row is the header; ``row_no`` counts data rows from 1.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+
+
+def _col_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def sheet_rows(data: bytes, sheet: int = 0) -> list[list[str | None]]:
+    """Cell texts of one sheet, row by row (shared and inline strings, numbers as written)."""
+    z = zipfile.ZipFile(io.BytesIO(data))
+    shared = []
+    if "xl/sharedStrings.xml" in z.namelist():
+        for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
+            shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+    sheets = sorted(n for n in z.namelist() if re.match(r"xl/worksheets/sheet\d+\.xml$", n))
+    root = ET.fromstring(z.read(sheets[sheet]))
+    out = []
+    for row in root.iter(f"{{{_NS['m']}}}row"):
+        cells = {}
+        for c in row.findall("m:c", _NS):
+            kind = c.get("t")
+            if kind == "inlineStr":
+                value = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+            else:
+                v = c.find("m:v", _NS)
+                value = None if v is None else v.text
+                if kind == "s" and value is not None:
+                    value = shared[int(value)]
+            cells[_col_index(c.get("r"))] = value
+        width = max(cells) + 1 if cells else 0
+        out.append([cells.get(i) for i in range(width)])
+    return out
+
+
+def workbook_scan(spark: SparkSession, path: str, schema: T.StructType, headers: dict[str, str],
+                  sheet: int = 0) -> DataFrame:
+    """Rows of the first sheet of each workbook under ``path`` as ``source_file, row_no`` plus ``schema``.
+
+    ``headers`` maps workbook headers to the schema's column names; values are
+    read as text and cast to the declared types (a value that does not cast is null).
+    """
+    names = [f.name for f in schema.fields if f.name != "row_no"]
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for source, content in zip(pdf["path"], pdf["content"]):
+                rows = sheet_rows(bytes(content), sheet)
+                if not rows:
+                    continue
+                header = [headers.get(h, h) for h in rows[0]]
+                recs = []
+                for i, r in enumerate(rows[1:], start=1):
+                    rec = {"source_file": source, "row_no": i}
+                    for j, name in enumerate(header):
+                        if name in names:
+                            rec[name] = r[j] if j < len(r) else None
+                    recs.append(rec)
+                yield pd.DataFrame(recs, columns=["source_file", "row_no", *names])
+
+    text_schema = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("row_no", T.LongType())]
+                               + [T.StructField(n, T.StringType()) for n in names])
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content")
+    raw = files.mapInPandas(parse, text_schema)
+    return raw.select("source_file", "row_no",
+                      *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields if f.name != "row_no"])

@@ -1,0 +1,29 @@
+"""The workbook reader on a tiny made-up sheet written for the test."""
+
+import zipfile
+
+from perkflow.sources.workbook import workbook_scan
+from pyspark.sql import types as T
+
+SHEET = """<?xml version="1.0" encoding="UTF-8"?>
+<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>
+<row r="1"><c r="A1" t="inlineStr"><is><t>ID salarié</t></is></c><c r="B1" t="s"><v>0</v></c></row>
+<row r="2"><c r="A2"><v>17</v></c><c r="B2" t="s"><v>1</v></c></row>
+<row r="3"><c r="A3"><v>18</v></c></row>
+<row r="4"><c r="A4"><v>17</v></c><c r="B4" t="inlineStr"><is><t>Tennis </t></is></c></row>
+</sheetData></worksheet>"""
+
+SHARED = """<?xml version="1.0" encoding="UTF-8"?>
+<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">
+<si><t>Pratique d'un sport</t></si><si><t>Escalade</t></si></sst>"""
+
+
+def test_reads_rows_in_sheet_order_with_declared_types(spark, tmp_path):
+    with zipfile.ZipFile(tmp_path / "sports.xlsx", "w") as z:
+        z.writestr("xl/worksheets/sheet1.xml", SHEET)
+        z.writestr("xl/sharedStrings.xml", SHARED)
+    schema = T.StructType([T.StructField("row_no", T.LongType()), T.StructField("id_employee", T.LongType()),
+                           T.StructField("sport", T.StringType())])
+    headers = {"ID salarié": "id_employee", "Pratique d'un sport": "sport"}
+    rows = workbook_scan(spark, str(tmp_path), schema, headers).orderBy("row_no").collect()
+    assert [(r.row_no, r.id_employee, r.sport) for r in rows] == [(1, 17, "Escalade"), (2, 18, None), (3, 17, "Tennis ")]
