@@ -96,7 +96,38 @@ decoded AS (
   FROM msgs
 )"""
 
+# Distinct 200 replies whose body is a JSON array, and their elements.
+FEED_ELEMENTS_CTE = """
+r AS (SELECT DISTINCT ON (id_employee, fetched_at) * FROM feed_responses),
+ok AS (SELECT id_employee, fetched_at, body FROM r
+       WHERE http_status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'),
+el AS (SELECT id_employee, fetched_at, unnest(json_extract(body, '$[*]')) AS e FROM ok)"""
+
 ORACLE_SQL = {
+    "expect_column_type": "WITH " + FEED_ELEMENTS_CTE + """,
+t AS (SELECT id_employee, fetched_at, json_extract_string(e, '$.start_date') AS s,
+             json_extract_string(e, '$.end_date') AS f FROM el),
+bad AS (
+  SELECT id_employee, fetched_at,
+         count(*) FILTER (WHERE s IS NOT NULL AND NOT (regexp_full_match(s, '\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}')
+                          AND try_strptime(replace(s, 'T', ' '), '%Y-%m-%d %H:%M:%S') IS NOT NULL)) AS bs,
+         count(*) FILTER (WHERE f IS NOT NULL AND NOT (regexp_full_match(f, '\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}')
+                          AND try_strptime(replace(f, 'T', ' '), '%Y-%m-%d %H:%M:%S') IS NOT NULL)) AS be
+  FROM t GROUP BY id_employee, fetched_at
+)
+SELECT ok.id_employee, ok.fetched_at, COALESCE(bad.bs, 0) AS bad_start, COALESCE(bad.be, 0) AS bad_end,
+       COALESCE(bad.bs, 0) + COALESCE(bad.be, 0) = 0 AS success
+FROM ok LEFT JOIN bad ON bad.id_employee = ok.id_employee AND bad.fetched_at = ok.fetched_at""",
+    "expect_values_in_set": "WITH " + FEED_ELEMENTS_CTE + """,
+bad AS (
+  SELECT id_employee, fetched_at,
+         count(*) FILTER (WHERE json_type(e, '$.id_sport') IS NOT NULL AND json_type(e, '$.id_sport') <> 'NULL'
+                          AND NOT (json_type(e, '$.id_sport') IN ('UBIGINT', 'BIGINT')
+                                   AND CAST(json_extract(e, '$.id_sport') AS BIGINT) BETWEEN 1 AND 15)) AS n
+  FROM el GROUP BY id_employee, fetched_at
+)
+SELECT ok.id_employee, ok.fetched_at, COALESCE(bad.n, 0) AS unexpected_count, COALESCE(bad.n, 0) = 0 AS success
+FROM ok LEFT JOIN bad ON bad.id_employee = ok.id_employee AND bad.fetched_at = ok.fetched_at""",
     "build_dimension": "WITH " + DIMENSIONS_CTE + """
 SELECT dimension, name, first_row, n_rows FROM dims WHERE dimension <> 'sport'""",
     "build_sport_dimension": "WITH " + DIMENSIONS_CTE + """
