@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkflow.llm import decontamination, exact_dedup, source_mixing
+from perkflow.llm import decontamination, exact_dedup, line_dedup, simhash_dedup, source_mixing
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -31,3 +31,17 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken",
                         F.when(F.col("taken") > 0, source_mixing.position_of(F.col("queue_start") / F.col("demand"), F.col("ramp")))
                         .alias("first_position"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents after dropping the lines that at least three of them share."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    kept = line_dedup.drop_repeated_lines(docs.withColumn("n_lines", line_dedup.line_count(F.col("text"))))
+    return kept.select("doc_id", "n_lines", F.col("n_dropped_lines").alias("n_dropped"),
+                       F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash of each document and the group of near duplicates it belongs to."""
+    groups = simhash_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))

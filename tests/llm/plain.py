@@ -91,3 +91,22 @@ def kept_bytes(docs, length: int = 200) -> set[tuple]:
         spans = len(re.findall(b"\1+", bytes(gone)))
         out.add((d, len(b), sum(gone), spans, sha256(bytes(x for x, g in zip(b, gone) if not g))))
     return out
+
+
+def near_duplicates(docs, words: int = 3, radius: int = 3) -> set[tuple]:
+    import xxhash
+
+    prints = {}
+    for d, t in docs:
+        w = space_words((t or "").translate(FOLD))
+        shingles = [" ".join(w[i:i + words]) for i in range(max(1, len(w) - words + 1))] if w else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        prints[d] = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    root = {d: d for d in prints}
+    changed = True
+    near = {p: [q for q in set(prints.values()) if (p ^ q).bit_count() <= radius] for p in set(prints.values())}
+    least = {p: min(d for d, q in prints.items() if q == p) for p in near}
+    while changed:
+        new = {p: min(least[q] for q in near[p]) for p in near}
+        changed, least = new != least, new
+    return {(d, f"{prints[d]:016x}", least[prints[d]]) for d in root}
