@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkflow.llm import decontamination, exact_dedup, line_dedup, simhash_dedup, source_mixing
+from perkflow.llm import decontamination, exact_dedup, line_dedup, passage_dedup, simhash_dedup, source_mixing
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -45,3 +45,9 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash of each document and the group of near duplicates it belongs to."""
     groups = simhash_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents after dropping the words of passages that an earlier document has."""
+    kept = passage_dedup.drop_repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
