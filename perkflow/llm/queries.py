@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkflow.llm import decontamination, exact_dedup, line_dedup, passage_dedup, simhash_dedup, source_mixing
+from perkflow.llm import (decontamination, exact_dedup, language_id, line_dedup, passage_dedup, simhash_dedup,
+                          source_mixing, warc_archive)
+from perkflow.session import run_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,3 +53,21 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents after dropping the words of passages that an earlier document has."""
     kept = passage_dedup.drop_repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, by a model that has not seen a fixed quarter of them."""
+    docs = _table(spark, tables_dir, "documents")
+    name = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    held_out = F.crc32(name.cast("binary")) % 4 == 2
+    model = language_id.train(docs.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), language_id.language_of(F.col("text"), model).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to compressed web archives and list the records read back from them."""
+    folder = run_folder(spark, "web-archives")
+    warc_archive.write_archives(_table(spark, tables_dir, "pages"), folder)
+    return warc_archive.read_archives(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
