@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkflow.llm import (decontamination, exact_dedup, language_id, line_dedup, passage_dedup, simhash_dedup,
-                          source_mixing, warc_archive)
+                          source_mixing, suffix_dedup, warc_archive)
 from perkflow.session import run_folder
 
 
@@ -71,3 +71,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc_archive.write_archives(_table(spark, tables_dir, "pages"), folder)
     return warc_archive.read_archives(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents after cutting every string of 200 bytes that occurs more than once."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return suffix_dedup.cut_repeated_strings(docs).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), "n_removed", "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"))
