@@ -71,7 +71,7 @@ def document_lengths(spark: SparkSession, folder: str, separator: int, token_byt
     open_end = F.coalesce(F.array_max("ends"), F.col("end_before")) < F.col("file_tokens") - 1
     ends = F.when(F.col("final") & open_end, F.concat("ends", F.array("file_tokens"))).otherwise(F.col("ends"))
     starts = F.concat(F.array(F.col("end_before") + 1), F.transform("ends", lambda e: e + 1))
-    return (stitched.select("path", "documents_before", "file_tokens", starts.alias("starts"), F.posexplode(ends).alias("nth", "end"))
-            .withColumn("start", F.get("starts", F.col("nth")))
-            .select("path", (F.col("documents_before") + F.col("nth")).alias("document"), "start",
-                    (F.col("end") - F.col("start")).alias("n_tokens"), (F.col("end") < F.col("file_tokens")).alias("ended")))
+    spans = F.zip_with(F.slice(starts, F.lit(1), F.size(ends)), ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    return (stitched.select("path", "documents_before", "file_tokens", F.posexplode(spans).alias("nth", "span"))
+            .select("path", (F.col("documents_before") + F.col("nth")).alias("document"), "span.start",
+                    (F.col("span.end") - F.col("span.start")).alias("n_tokens"), (F.col("span.end") < F.col("file_tokens")).alias("ended")))
