@@ -174,7 +174,12 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     return identify(text, has_letter(text))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", min_score: float = 0.5) -> DataFrame:
-    """``docs`` without texts of undetermined language: no letters, or no language at ``min_score``."""
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", min_lift: float = 1.1) -> DataFrame:
+    """``docs`` without texts of undetermined language.
+
+    These have no letters, or no language that is ``min_lift`` times as likely as
+    a blind guess. Short texts score low but mostly right, so the bar is low.
+    """
+    least = min(min_lift / max(len(model.languages), 1), 0.9)
     return (docs.withColumn("_language", language_of(F.col(text_col), model))
-            .where((F.col("_language.lang") != UNDETERMINED) & (F.col("_language.score") >= min_score)).drop("_language"))
+            .where((F.col("_language.lang") != UNDETERMINED) & (F.col("_language.score") >= least)).drop("_language"))
