@@ -480,7 +480,9 @@ def active_employees_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _changes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from perkflow.sources.changes import change_stream_source as source
-    return source(spark, path=tables_dir, file_pattern="activity_changes.parquet")
+    from perkflow.sources.tables import stream_location
+    path, pattern = stream_location(spark, tables_dir, "activity_changes")
+    return source(spark, path=path, file_pattern=pattern)
 
 
 def _run_lake_stream(spark: SparkSession, tables_dir: str, root: str) -> str:
@@ -546,11 +548,12 @@ def streaming_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from perkflow import schemas
     from perkflow.sources import lake
     from perkflow.session import run_folder
+    from perkflow.sources.tables import stream_location
     from perkflow.streaming.feed_stream import streaming_feed_ingest as run
     t, norm = _norm(spark, tables_dir)
     root = run_folder(spark, "feed-stream")
-    stream = (spark.readStream.schema(schemas.FEED_RESPONSES).option("pathGlobFilter", "feed_responses.parquet")
-              .parquet(tables_dir))
+    path, pattern = stream_location(spark, tables_dir, "feed_responses")
+    stream = spark.readStream.schema(schemas.FEED_RESPONSES).option("pathGlobFilter", pattern).parquet(path)
     run(stream, t.activities, norm.employees, norm.dimensions["sports"], f"{root}/activities_appended",
         f"{root}/rejected_replies", f"{root}/checkpoints/feed")
     return lake.read(spark, f"{root}/activities_appended")

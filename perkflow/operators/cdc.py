@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkflow import schemas
+from perkflow.functions.strictjson import is_json, strict_json
 from perkflow.functions.timefmt import micros_to_wall_clock, wall_clock_to_micros
 
 MSG_KEY = ["msg_partition", "msg_offset"]
@@ -20,7 +21,7 @@ OPS = ("r", "c", "u", "d")
 
 
 def envelope(value: Column) -> Column:
-    return F.from_json(value.cast("string"), schemas.ENVELOPE)
+    return strict_json(value.cast("string"), schemas.ENVELOPE)
 
 
 def cdc_decode(changes: DataFrame) -> DataFrame:
@@ -44,9 +45,9 @@ def cdc_live_rows(decoded: DataFrame) -> DataFrame:
 def message_kind(changes: DataFrame) -> DataFrame:
     """Each message with ``kind``: tombstone, invalid, no_payload or the payload's op."""
     text = F.col("value").cast("string")
-    env = F.from_json(text, schemas.ENVELOPE)
+    env = envelope(F.col("value"))
     kind = (F.when(F.col("value").isNull(), F.lit("tombstone"))
-            .when(F.json_object_keys(text).isNull(), F.lit("invalid"))
+            .when(~is_json(text), F.lit("invalid"))
             .when(env["payload"].isNull(), F.lit("no_payload"))
             .otherwise(env["payload"]["op"]))
     return changes.select(*MSG_KEY, "arrived_at", kind.alias("kind"))

@@ -70,7 +70,9 @@ def stored_pairs(stored: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def not_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Candidates whose ``(id_employee, start_date)`` is not in ``stored``."""
-    return candidates.join(stored_pairs(stored, candidates), PAIR, "left_anti")
+    known = stored_pairs(stored, candidates).toDF("_employee", "_start")
+    same = candidates["id_employee"].eqNullSafe(known["_employee"]) & (candidates["start_date"] == known["_start"])
+    return candidates.join(known, same, "left_anti")
 
 
 def new_activities_only(feed: DataFrame, stored: DataFrame) -> DataFrame:

@@ -17,15 +17,21 @@ from pyspark.sql import types as T
 
 from perkflow import schemas
 from perkflow.config import VALID_SPORT_IDS
+from perkflow.functions.strictjson import strict_json
 
 REPLY_KEY = ["id_employee", "fetched_at"]
 
-_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
+_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})\z"
 
 
 def body_elements(body: Column) -> Column:
-    """Element texts of a JSON array body; null when the body is null, cut, or not an array."""
-    return F.from_json(body, T.ArrayType(T.StringType()))
+    """Element texts of a JSON array body; null when the body is null, not strict JSON, or not an array."""
+    return strict_json(body, T.ArrayType(T.StringType()))
+
+
+def is_json_string(text: Column, field: str) -> Column:
+    """Whether a field of a JSON object is text, and not a number or an object that merely reads as text."""
+    return F.schema_of_variant(F.variant_get(F.try_parse_json(text), f"$.{field}", "variant")) == "STRING"
 
 
 def parse_feed_time(text: Column) -> Column:
@@ -77,7 +83,8 @@ def activity_feed_fetch(feed: DataFrame, keep_raw: bool = False) -> DataFrame:
     cols = [
         "requested_id_employee", "fetched_at", F.col("pos").cast("int").alias("pos"),
         t["id_employee"].alias("el_id_employee"), t["id_sport"].alias("id_sport"), t["distance"].alias("distance"),
-        t["start_date"].alias("start_date"), t["end_date"].alias("end_date"), t["comment"].alias("comment"),
+        t["start_date"].alias("start_date"), t["end_date"].alias("end_date"),
+        F.when(is_json_string(F.col("_el"), "comment"), t["comment"]).alias("comment"),
     ]
     if keep_raw:
         cols.append(F.col("_el").alias("element"))

@@ -66,5 +66,7 @@ def jdbc_append(rows: DataFrame, url: str, table: str, properties: dict | None =
     except AnalysisException:
         target = rows.columns
     lookup = {c.lower(): c for c in rows.columns}
+    if unknown := sorted(set(lookup) - {c.lower() for c in target}):
+        raise ValueError(f"{table} has no columns {', '.join(unknown)}")
     ordered = rows.select(*[F.col(lookup[c.lower()]).alias(c) for c in target if c.lower() in lookup])
     ordered.write.format("jdbc").options(url=url, dbtable=table, **props).mode("append").save()

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 BATCH_COLUMN = "batch_id"
 VERSION_PREFIX = "version="
+#: The first batch of a replaced table; later batches are appended beside it.
+REPLACEMENT = -1
+_published: dict[str, dict] = {}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -30,7 +33,7 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), f"{BATCH_COLUMN}={REPLACEMENT}/_SUCCESS")
             if fs.exists(done):
                 out.append(int(name[len(VERSION_PREFIX):]))
     return sorted(out)
@@ -50,14 +53,21 @@ def overwrite(rows: DataFrame, path: str, fmt: str = "parquet") -> str:
         return path
     versions = _versions(spark, path)
     target = f"{path.rstrip('/')}/{VERSION_PREFIX}{(versions[-1] + 1) if versions else 1}"
-    rows.write.format(fmt).mode("errorifexists").save(target)
+    rows.write.format(fmt).mode("errorifexists").save(f"{target}/{BATCH_COLUMN}={REPLACEMENT}")
+    _refresh_names(path)
     return target
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch as its own folder; writing the same batch id again replaces it."""
-    target = f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}"
-    rows.write.format(fmt).mode("overwrite").save(target)
+def append_batch(rows: DataFrame, path: str, batch_id: int, fmt: str = "parquet", writer: str | None = None) -> None:
+    """Write one micro-batch as its own folder; writing the same batch id again replaces it.
+
+    Batch ids count from 0 in every stream, so streams that share a folder need
+    a ``writer`` name each. Batches are added to the table's newest version.
+    """
+    batch = f"{writer}-{int(batch_id)}" if writer else int(batch_id)
+    current = current_path(rows.sparkSession, path).rstrip("/")
+    rows.write.format(fmt).mode("overwrite").save(f"{current}/{BATCH_COLUMN}={batch}")
+    _refresh_names(path)
 
 
 def read(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -89,20 +99,18 @@ def read_table(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}")
 
 
-def publish(spark: SparkSession, name: str, path: str, columns: list[str]) -> None:
-    """Make a lake folder queryable as ``name``.
+def publish(spark: SparkSession, name: str, path: str, columns: list[str] | None = None) -> None:
+    """Make a lake folder queryable as ``name``, its ``columns`` first and any others after them.
 
-    The view is SQL text over the folder, re-resolved at each query, so later
-    batch appends are visible without registering again. A replaced table is
-    re-published by :func:`overwrite_published` to point at its new version.
+    Every later write of this module to the folder brings the name up to date,
+    so it shows new rows, new columns and replacements without registering again.
     """
-    src = current_path(spark, path)
-    cols = ", ".join(f"`{c}`" for c in columns)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT {cols} FROM parquet.`{src}`")
+    _published.setdefault(path.rstrip("/"), {})[name] = (spark, columns)
+    rows = read(spark, path)
+    first = [c for c in columns or () if c in rows.columns]
+    rows.select(*first, *(c for c in rows.columns if c not in first)).createOrReplaceTempView(name)
 
 
-def overwrite_published(rows: DataFrame, path: str, name: str, fmt: str = "parquet") -> str:
-    """Replace a published table and keep its name pointing at the new contents."""
-    target = overwrite(rows, path, fmt)
-    publish(rows.sparkSession, name, path, rows.columns)
-    return target
+def _refresh_names(path: str) -> None:
+    for name, (spark, columns) in _published.get(path.rstrip("/"), {}).items():
+        publish(spark, name, path, columns)

@@ -27,3 +27,13 @@ class Tables:
         if name in schemas.INPUTS:
             return read_table(self.spark, self.tables_dir, name)
         raise AttributeError(name)
+
+
+def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern that stream the files of a table, be it one file or a folder of part files."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getFileStatus(hadoop_path).isDirectory():
+        return path, "*.parquet"
+    return tables_dir, f"{name}.parquet"

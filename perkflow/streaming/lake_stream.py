@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from perkflow.operators import cdc
 from perkflow.sources import lake
-from perkflow.streaming.sinks import idempotent_append, run_available
+from perkflow.streaming.sinks import idempotent_append, run_available, writer_name
 
 LAKE_COLUMNS = ["id", "id_employee", "name", "distance", "start_date", "end_date", "comment"]
 
@@ -33,12 +33,12 @@ def lake_rows(changes: DataFrame, sports: DataFrame, keep_empty: bool = False) -
 def activities_to_lake(changes_stream: DataFrame, sports: DataFrame, lake_path: str, checkpoint: str,
                        timeout_seconds: float | None = None) -> None:
     """Append every available change message to the lake; a restart resumes from the checkpoint."""
-    run_available(lake_rows(changes_stream, sports), idempotent_append(lake_path), checkpoint, timeout_seconds)
+    run_available(lake_rows(changes_stream, sports), idempotent_append(lake_path, writer=writer_name(checkpoint)), checkpoint, timeout_seconds)
 
 
 def checkpointed_append(stream: DataFrame, path: str, checkpoint: str, timeout_seconds: float | None = None) -> None:
     """Append a stream unchanged to ``path`` in micro-batches, once per batch id."""
-    run_available(stream, idempotent_append(path), checkpoint, timeout_seconds)
+    run_available(stream, idempotent_append(path, writer=writer_name(checkpoint)), checkpoint, timeout_seconds)
 
 
 def read_lake(spark, path: str) -> DataFrame:
