@@ -64,11 +64,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
         scanned = scanned.withColumn("length", F.explode(F.array(*map(F.lit, lengths))))
     else:
         scanned = scanned.withColumn("length", F.lit(lengths[0]))
-    here = F.slice("words", F.col("start") + 1, F.col("length"))
-    # The join sees the hash alone, one number; the words are compared for its few hits.
-    found = (scanned.withColumn("here", F.xxhash64(here))
-             .join(windows.drop("length"), F.col("here") == F.col("hash"), "left")
-             .withColumn("hit", F.coalesce(here == F.col("window"), F.lit(False)))
+    # Rows carry their window, never the whole text. The join sees the hash alone,
+    # one number; the words are compared for its few hits.
+    found = (scanned.select("doc_id", "text_hash", "n_words", "start", "length",
+                            F.slice("words", F.col("start") + 1, F.col("length")).alias("here"))
+             .withColumn("here_hash", F.xxhash64("here"))
+             .join(windows.drop("length"), F.col("here_hash") == F.col("hash"), "left")
+             .withColumn("hit", F.coalesce(F.col("here") == F.col("window"), F.lit(False)))
              .where(F.col("hit") | (F.col("start") == 0)))
     span = F.when(F.col("hit"), F.struct("start", "length"))
     items = F.when(F.col("hit"), F.col("items"))
