@@ -608,3 +608,27 @@ def bootstrap_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def workbook_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HR sheet rows with the declared schema and their sheet position."""
     return Tables(spark, tables_dir).hr_sheet
+
+
+def overlapping_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activities that one employee claims to have done at the same time."""
+    from perkflow.plans.entitlements import overlapping_activities as report
+    return report(Tables(spark, tables_dir).activities)
+
+
+def extra_days_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gains and losses of extra leave days per month of the last two years."""
+    from datetime import date
+
+    from perkflow.plans.entitlements import extra_days_changes as report
+    t, norm = _norm(spark, tables_dir)
+    return report(norm.employees, t.activities, date(AS_OF.year - 2, 1, 1), AS_OF.date())
+
+
+def policy_what_if(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost and reach of the benefits under other policy settings."""
+    from perkflow.plans.entitlements import policy_what_if as report
+    t, norm = _norm(spark, tables_dir)
+    policy = BenefitsPolicy(as_of=AS_OF)
+    return report(B.benefit_inputs(norm.employees, norm.dimensions["movement_means"], t.activities, t.geocodes, t.routes,
+                                   policy, addresses=t.hr_sheet), policy)

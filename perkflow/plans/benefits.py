@@ -60,13 +60,7 @@ def employee_benefits(employees: DataFrame, movement_means: DataFrame, activitie
     as the HR sheet rows they come from), so the employee plan is evaluated
     once; distances are looked up per distinct address and joined back.
     """
-    base = employees_with_commute(employees, movement_means)
-    per_address = geo.address_km(addresses if addresses is not None else base, geocodes, routes,
-                                 policy.office_address)
-    n = activity_counts(activities, policy.as_of)
-    out = (base.join(per_address, "address", "left").withColumnRenamed("km", "home_office_distance_km")
-           .join(n, "id_employee", "left")
-           .withColumn("n_activities", F.coalesce(F.col("n"), F.lit(0)))
+    out = (benefit_inputs(employees, movement_means, activities, geocodes, routes, policy, addresses)
            .select("*",
                    rules.commute_bonus(F.col("income"), F.col("id_movement_means"), policy).alias("bonus"),
                    rules.commute_anomaly(F.col("id_movement_means"), F.col("home_office_distance_km"),
@@ -74,3 +68,14 @@ def employee_benefits(employees: DataFrame, movement_means: DataFrame, activitie
                    rules.extra_days(F.col("n_activities"), policy).alias("extra_days")))
     cols = BENEFIT_COLUMNS + (["id_movement_means"] if keep_mode_id else [])
     return out.select(*cols)
+
+
+def benefit_inputs(employees: DataFrame, movement_means: DataFrame, activities: DataFrame, geocodes: DataFrame,
+                   routes: DataFrame, policy: BenefitsPolicy = BenefitsPolicy(), addresses: DataFrame | None = None) -> DataFrame:
+    """Employees with what the benefit rules look at: income, commute mode, distance and trailing-year activities."""
+    base = employees_with_commute(employees, movement_means)
+    per_address = geo.address_km(addresses if addresses is not None else base, geocodes, routes,
+                                 policy.office_address)
+    n = activity_counts(activities, policy.as_of)
+    return (base.join(per_address, "address", "left").withColumnRenamed("km", "home_office_distance_km")
+            .join(n, "id_employee", "left").withColumn("n_activities", F.coalesce(F.col("n"), F.lit(0))))
