@@ -2,8 +2,10 @@
 
 Per micro-batch: texts and rejects are built with two lookups, rejects are
 written aside, texts not yet posted (by message position) are posted on the
-executors and their statuses appended to the outbox log. A restart or a
-replayed batch finds its texts in the log and posts nothing again.
+executors and their statuses appended to the outbox log. Before posting, the
+texts' keys are written down. A restart or a replayed batch finds its texts in
+the log, or at least their keys, and posts nothing again; texts whose posting
+was cut short are logged as interrupted, since they may have been sent.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from perkflow.config import NotifyPolicy
 from perkflow.operators import cdc
@@ -19,9 +22,13 @@ from perkflow.plans import notifications as N
 from perkflow.sources import lake
 from perkflow.streaming.sinks import run_available
 
+INTERRUPTED = "interrupted: may have been posted"
+
 
 def notify_batch(employees: DataFrame, sports: DataFrame, outbox_path: str, rejects_path: str,
                  post: Callable[[str, str, str], str], policy: NotifyPolicy, texts_path: str | None = None):
+    started_path = f"{outbox_path.rstrip('/')}_started"
+
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch.isEmpty():
@@ -43,9 +50,19 @@ def notify_batch(employees: DataFrame, sports: DataFrame, outbox_path: str, reje
         if lake.exists(spark, outbox_path):
             sent = lake.read(spark, outbox_path).select(*cdc.MSG_KEY)
             pending = pending.join(sent, cdc.MSG_KEY, "left_anti")
-        if pending.isEmpty():
-            return
-        lake.append_batch(N.post_messages(pending, post), outbox_path, batch_id)
+        interrupted = pending.where(F.lit(False))
+        if lake.exists(spark, started_path):
+            started = spark.read.parquet(started_path).distinct()
+            interrupted = pending.join(started, cdc.MSG_KEY, "left_semi")
+            pending = pending.join(started, cdc.MSG_KEY, "left_anti")
+        # The keys are written first: whatever happens from here on, these texts are not posted again.
+        pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            pending.select(*cdc.MSG_KEY).write.mode("append").parquet(started_path)
+            outcome = N.post_messages(pending, post).unionByName(interrupted.withColumn("status", F.lit(INTERRUPTED)))
+            lake.append_batch(outcome, outbox_path, batch_id)
+        finally:
+            pending.unpersist()
     return run
 
 

@@ -2,15 +2,19 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from perkflow import jobs
+from perkflow.config import NotifyPolicy
 from perkflow.functions.strictjson import is_json
 from perkflow.operators import cdc
 from perkflow.plans import ingest
 from perkflow.session import run_folder
 from perkflow.sources import feed, lake
+from perkflow.sources.tables import Tables
 from perkflow.streaming.lake_stream import checkpointed_append
+from perkflow.streaming.notifier import INTERRUPTED, notify_batch
 
 
 def test_bodies_must_be_one_strict_json_array(spark):
@@ -65,3 +69,37 @@ def test_streams_read_tables_of_several_files(spark, small_dir):
     changes = spark.read.parquet(f"{small_dir}/activity_changes.parquet")
     changes.repartition(3).write.parquet(f"{folder}/activity_changes.parquet")
     assert jobs.change_stream_source(spark, folder).count() == changes.count()
+
+
+def test_texts_are_not_posted_again_after_a_crash(spark, small_dir):
+    root = run_folder(spark, "crash")
+    tables = Tables(spark, small_dir)
+    employees = jobs.normalize_hr(spark, small_dir)
+    sports = spark.range(1, 16).select(F.col("id"), F.lit("course").alias("name"))
+    batch = tables.activity_changes.limit(60)
+    posted = spark.sparkContext.accumulator(0)
+
+    def post(channel, username, text):
+        posted.add(1)
+        return "200"
+
+    write = lake.append_batch
+
+    def crashing(rows, path, *args, **kwargs):
+        if path.endswith("outbox"):
+            rows.collect()  # the texts are posted
+            raise OSError("made-up crash before the outcome is written")
+        return write(rows, path, *args, **kwargs)
+
+    run = notify_batch(employees, sports, f"{root}/outbox", f"{root}/rejects", post, NotifyPolicy())
+    lake.append_batch = crashing
+    try:
+        with pytest.raises(OSError):
+            run(batch, 0)
+    finally:
+        lake.append_batch = write
+    once = posted.value
+    run(batch, 0)
+    run(batch, 0)
+    assert posted.value == once > 0
+    assert {r.status for r in lake.read(spark, f"{root}/outbox").collect()} == {INTERRUPTED}
