@@ -50,6 +50,8 @@ def notify_batch(employees: DataFrame, sports: DataFrame, outbox_path: str, reje
         if lake.exists(spark, outbox_path):
             sent = lake.read(spark, outbox_path).select(*cdc.MSG_KEY)
             pending = pending.join(sent, cdc.MSG_KEY, "left_anti")
+        if pending.isEmpty():
+            return
         interrupted = pending.where(F.lit(False))
         if lake.exists(spark, started_path):
             started = spark.read.parquet(started_path).distinct()
