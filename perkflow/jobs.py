@@ -29,6 +29,14 @@ def _norm(spark: SparkSession, tables_dir: str):
     return t, _normalize(t.hr_sheet, t.sport_sheet)
 
 
+def _stored_hr(spark: SparkSession, tables_dir: str):
+    """The inputs and the HR tables written once, for jobs that read them many times or join large tables to them."""
+    from perkflow.plans.hr_tables import write_hr_tables
+    from perkflow.session import run_folder
+    t = Tables(spark, tables_dir)
+    return t, write_hr_tables(t.hr_sheet, t.sport_sheet, run_folder(spark, "hr"))
+
+
 # ---------------------------------------------------------------- dimensions
 
 def build_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,11 +86,29 @@ def attach_declared_sport(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_hr(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The employees table of the HR normalisation."""
-    _, norm = _norm(spark, tables_dir)
+    """Write the four dimensions, the employees, the quarantine and the label report; returns the employees."""
+    from perkflow.plans.hr_tables import write_findings, write_hr_tables
+    from perkflow.session import run_folder
+    t, root = Tables(spark, tables_dir), run_folder(spark, "hr")
+    norm = write_hr_tables(t.hr_sheet, t.sport_sheet, root)
+    write_findings(norm, root)
     return norm.employees_table()
 
 
+def rename_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newer HR workbook with its French headers mapped to column names."""
+    return D.rename_headers(Tables(spark, tables_dir).hr_workbook, D.HR_HEADERS)
+
+
+def refresh_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the HR tables of both sheets, then bring them up to date with the newer workbooks."""
+    from perkflow.plans.hr_tables import refresh_employees as run, write_hr_tables
+    from perkflow.session import run_folder
+    t, root = Tables(spark, tables_dir), run_folder(spark, "hr")
+    write_hr_tables(t.hr_sheet, t.sport_sheet, root)
+    return run(rename_headers(spark, tables_dir), D.rename_headers(t.sport_workbook, D.SPORT_HEADERS), root)
+
+
 def filter_declared_sport(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employees declaring a sport, with that sport."""
     _, norm = _norm(spark, tables_dir)
@@ -155,10 +181,10 @@ def extra_days(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id_employee", rules.extra_days(F.col("n_activities")).alias("extra_days"))
 
 
-def benefits_frame(spark: SparkSession, tables_dir: str, keep_mode_id: bool = False) -> DataFrame:
+def benefits_frame(spark: SparkSession, tables_dir: str, keep_mode_id: bool = False, as_of: datetime = AS_OF) -> DataFrame:
     t, norm = _norm(spark, tables_dir)
     return B.employee_benefits(norm.employees, norm.dimensions["movement_means"], t.activities, t.geocodes,
-                               t.routes, BenefitsPolicy(as_of=AS_OF), keep_mode_id=keep_mode_id,
+                               t.routes, BenefitsPolicy(as_of=as_of), keep_mode_id=keep_mode_id,
                                addresses=t.hr_sheet)
 
 
@@ -233,16 +259,24 @@ def guarded_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest(spark, tables_dir).loads
 
 
-def ingest_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New activities of the feed with serial ids, appended to a copy-free activities store."""
-    from perkflow.plans.ingest import ACTIVITY_COLUMNS
+def ingest_activities(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Append the new activities of the feed to the store at ``store_path`` (a new one by default); returns them."""
+    from perkflow.plans.activity_store import ActivityStore, ingest
     from perkflow.session import run_folder
-    res = _ingest(spark, tables_dir)
-    root = run_folder(spark, "ingest")
-    res.rejected.write.mode("errorifexists").parquet(f"{root}/rejected_replies")
-    rows = res.rows.select(*ACTIVITY_COLUMNS)
-    rows.write.mode("errorifexists").parquet(f"{root}/activities_appended")
-    return spark.read.parquet(f"{root}/activities_appended")
+    t, norm = _stored_hr(spark, tables_dir)
+    store = ActivityStore(t.activities, store_path or run_folder(spark, "store"))
+    run = ingest(store, t.feed_responses, norm.employees, norm.dimensions["sports"])
+    return store.appended().where(F.col("run") == run).drop("run")
+
+
+def nightly_store_runs(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Backfill and each night's ingest on one store; returns the rows with the run that appended them."""
+    from perkflow.plans.activity_store import ActivityStore, nightly_runs
+    from perkflow.session import run_folder
+    t, norm = _stored_hr(spark, tables_dir)
+    store = ActivityStore(t.activities, store_path or run_folder(spark, "store"))
+    nightly_runs(store, t.feed_responses, norm.employees, norm.dimensions["sports"])
+    return store.appended()
 
 
 def assign_activity_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -353,7 +387,7 @@ def activity_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     from perkflow.sources import lake
     from perkflow.session import run_folder
     from perkflow.streaming.notifier import run_notifier
-    _, norm = _norm(spark, tables_dir)
+    _, norm = _stored_hr(spark, tables_dir)
     root = run_folder(spark, "notifications")
     run_notifier(_changes_stream(spark, tables_dir), norm.employees, norm.dimensions["sports"], f"{root}/outbox",
                  f"{root}/rejects", f"{root}/checkpoints/notifier", texts_path=f"{root}/texts")
@@ -362,7 +396,7 @@ def activity_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored activities with the sport label in place of the sport id."""
-    t, norm = _norm(spark, tables_dir)
+    t, norm = _stored_hr(spark, tables_dir)
     return _enrich(t.activities, norm.dimensions["sports"])
 
 
@@ -407,14 +441,14 @@ def default_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.lit(SeedPolicy().comment).alias("comment"))
 
 
-def backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seeded sessions not stored yet, with serial ids; written as an append to activities."""
-    from perkflow.plans.backfill import backfill_history as run
+def backfill_history(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Append the seeded sessions not stored yet to the store at ``store_path`` (a new one by default); returns them."""
+    from perkflow.plans.activity_store import ActivityStore, backfill
     from perkflow.session import run_folder
-    t, norm = _norm(spark, tables_dir)
-    path = run_folder(spark, "backfill")
-    run(norm.employees, t.activities).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    t, norm = _stored_hr(spark, tables_dir)
+    store = ActivityStore(t.activities, store_path or run_folder(spark, "store"))
+    run = backfill(store, norm.employees)
+    return store.appended().where(F.col("run") == run).drop("run")
 
 
 def union_activity_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -487,7 +521,7 @@ def _changes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _run_lake_stream(spark: SparkSession, tables_dir: str, root: str) -> str:
     from perkflow.streaming.lake_stream import activities_to_lake as run
-    _, norm = _norm(spark, tables_dir)
+    _, norm = _stored_hr(spark, tables_dir)
     path = f"{root}/lake/activities"
     run(_changes_stream(spark, tables_dir), norm.dimensions["sports"], path, f"{root}/checkpoints/lake")
     return path
@@ -516,7 +550,7 @@ def lake_current_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     from perkflow.session import run_folder
     from perkflow.streaming.upsert import lake_current_upsert as run, read_current
     root = run_folder(spark, "upsert")
-    run(_changes_stream(spark, tables_dir), f"{root}/current", f"{root}/checkpoints/upsert", f"{root}/_staging")
+    run(_changes_stream(spark, tables_dir), f"{root}/current", f"{root}/checkpoints/upsert")
     return read_current(spark, f"{root}/current")
 
 
@@ -532,7 +566,7 @@ def lake_stream_with_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     from perkflow.session import run_folder
     from perkflow.streaming.refresh import lake_stream_with_refresh as run
     root = run_folder(spark, "lake-refresh")
-    _, norm = _norm(spark, tables_dir)
+    _, norm = _stored_hr(spark, tables_dir)
     benefits_path = f"{root}/lake/benefits"
 
     def refresh() -> None:
@@ -543,6 +577,16 @@ def lake_stream_with_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read(spark, benefits_path)
 
 
+def burst_refresh_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into the lake and log the benefits refresh that follows each burst of messages."""
+    from perkflow.session import run_folder
+    from perkflow.streaming.burst_log import burst_refresh_log as run
+    t, norm = _stored_hr(spark, tables_dir)
+    root = run_folder(spark, "burst-log")
+    return run(_changes_stream(spark, tables_dir), norm.dimensions["sports"], norm.employees, t.activities,
+               f"{root}/lake", f"{root}/checkpoints/lake")
+
+
 def streaming_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest landed feed replies as a stream; returns the appended activities."""
     from perkflow import schemas
@@ -550,7 +594,7 @@ def streaming_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from perkflow.session import run_folder
     from perkflow.sources.tables import stream_location
     from perkflow.streaming.feed_stream import streaming_feed_ingest as run
-    t, norm = _norm(spark, tables_dir)
+    t, norm = _stored_hr(spark, tables_dir)
     root = run_folder(spark, "feed-stream")
     path, pattern = stream_location(spark, tables_dir, "feed_responses")
     stream = spark.readStream.schema(schemas.FEED_RESPONSES).option("pathGlobFilter", pattern).parquet(path)
@@ -564,7 +608,7 @@ def notification_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     from perkflow.sources import lake
     from perkflow.session import run_folder
     from perkflow.streaming.notifier import run_notifier
-    _, norm = _norm(spark, tables_dir)
+    _, norm = _stored_hr(spark, tables_dir)
     root = run_folder(spark, "notifier")
     run_notifier(_changes_stream(spark, tables_dir), norm.employees, norm.dimensions["sports"], f"{root}/outbox",
                  f"{root}/rejects", f"{root}/checkpoints/notifier")

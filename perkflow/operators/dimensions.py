@@ -6,7 +6,10 @@ order, so every id that depends on order is derived from ``row_no``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import re
+import unicodedata
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Workbook headers of the HR sheet and the column each one becomes.
@@ -39,10 +42,16 @@ HR_DIMENSIONS = (
 )
 
 
+def plain_header(header: str) -> str:
+    """A header in lower case without accents, each space or apostrophe an underscore."""
+    letters = unicodedata.normalize("NFD", header.lower())
+    return re.sub("[ '’]", "_", "".join(c for c in letters if not unicodedata.combining(c)))
+
+
 def rename_headers(rows: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename workbook headers to column names; unmapped columns keep their name."""
-    present = {k: v for k, v in mapping.items() if k in rows.columns}
-    return rows.withColumnsRenamed(present)
+    """Rename workbook headers, spelled as in the workbook or plainly, to column names; others keep their name."""
+    names = {plain_header(header): column for header, column in mapping.items()}
+    return rows.withColumnsRenamed({c: names[plain_header(c)] for c in rows.columns if plain_header(c) in names})
 
 
 def as_id_name(dim: DataFrame) -> DataFrame:
@@ -85,8 +94,8 @@ def sport_dimension(sport_sheet: DataFrame) -> DataFrame:
 def encode_label(rows: DataFrame, dim: DataFrame, column: str, id_column: str) -> DataFrame:
     """Replace ``column`` by the id of its label; null matches the null entry.
 
-    The dimension side is small, so adaptive execution broadcasts it once its
-    real size is known; a label held by most rows then needs no shuffle.
+    With a stored dimension Spark knows how small it is and broadcasts it, so a
+    label held by most rows needs no shuffle.
     """
     d = dim.select(F.col("name").alias("_label"), F.col("id").alias(id_column))
     joined = rows.join(d, rows[column].eqNullSafe(d["_label"]), "left")
@@ -133,7 +142,3 @@ def append_manual_rows(rows: DataFrame, extra: DataFrame) -> DataFrame:
     numbered = extra.withColumn("row_no", F.lit(last) + F.col("_order") + 1).drop("_order")
     return rows.unionByName(numbered.select(*rows.columns))
 
-
-def null_safe_key(column: str) -> Column:
-    """A join key that groups null with null."""
-    return F.struct(F.col(column).isNull().alias("n"), F.col(column).alias("v"))

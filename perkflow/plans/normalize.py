@@ -29,10 +29,11 @@ class NormalizedHR:
     steps downstream; :meth:`employees_table` gives the stored columns.
     """
 
-    dimensions: dict[str, DataFrame]   # business_units, movement_means, contract_types, sports: id, name, first_row
+    dimensions: dict[str, DataFrame]   # business_units, movement_means, contract_types, sports: id, name
     employees: DataFrame
     quarantine: DataFrame              # rejected HR rows with reason and candidate count
     key_counts: DataFrame              # candidates per id_employee value
+    quarantined_sports: DataFrame      # sport declarations of the rejected keys
 
     def employees_table(self) -> DataFrame:
         return self.employees.select(*EMPLOYEE_COLUMNS)
@@ -41,9 +42,10 @@ class NormalizedHR:
         return D.as_id_name(self.dimensions[name])
 
 
-def hr_dimensions(hr: DataFrame) -> dict[str, DataFrame]:
-    """Business units, commute modes and contract types keyed by HR column name."""
-    return {column: D.label_dimension(hr, column, keep_null=True) for column, _, _ in D.HR_DIMENSIONS}
+def label_dimensions(hr: DataFrame, sport_sheet: DataFrame) -> dict[str, DataFrame]:
+    """The four dimensions by table name, labels numbered by first row."""
+    dims = {table: D.label_dimension(hr, column, keep_null=True) for column, _, table in D.HR_DIMENSIONS}
+    return dims | {"sports": D.sport_dimension(sport_sheet)}
 
 
 def candidate_counts(hr: DataFrame, declared: DataFrame) -> DataFrame:
@@ -59,10 +61,11 @@ def candidate_counts(hr: DataFrame, declared: DataFrame) -> DataFrame:
                     (F.col("n_hr") * F.greatest(F.coalesce(F.col("n_sport"), F.lit(0)), F.lit(1))).alias("n_rows"))
 
 
-def normalize_hr(hr: DataFrame, sport_sheet: DataFrame) -> NormalizedHR:
-    dims = hr_dimensions(hr)
-    sports = D.sport_dimension(sport_sheet)
-    declared = D.fill_missing_sport(sport_sheet, sports)
+def normalize_hr(hr: DataFrame, sport_sheet: DataFrame, dimensions: dict[str, DataFrame] | None = None) -> NormalizedHR:
+    """Normalise both sheets, with the ids of ``dimensions`` where the labels are numbered already."""
+    named = dimensions or label_dimensions(hr, sport_sheet)
+    dims = {column: named[table] for column, _, table in D.HR_DIMENSIONS}
+    declared = D.fill_missing_sport(sport_sheet, named["sports"])
 
     counts = candidate_counts(hr, declared)
     single = counts.where(F.col("id_employee").isNotNull() & (F.col("n_rows") == 1)).select("id_employee")
@@ -79,9 +82,10 @@ def normalize_hr(hr: DataFrame, sport_sheet: DataFrame) -> NormalizedHR:
                   .withColumn("reason", F.when(F.col("id_employee").isNull(), F.lit("null_id"))
                               .otherwise(F.lit("repeated_id"))))
 
-    named = {table: dims[column] for column, _, table in D.HR_DIMENSIONS}
-    named["sports"] = sports
-    return NormalizedHR(dimensions=named, employees=employees, quarantine=quarantine, key_counts=counts)
+    keys = bad.select(F.col("id_employee").alias("_bid"))
+    bad_sports = declared.join(keys, declared["id_employee"].eqNullSafe(keys["_bid"]), "left_semi")
+    return NormalizedHR(dimensions=named, employees=employees, quarantine=quarantine, key_counts=counts,
+                        quarantined_sports=bad_sports)
 
 
 def unresolved_employee_labels(norm: NormalizedHR) -> DataFrame:

@@ -23,6 +23,28 @@ SPORT_SHEET = T.StructType([
     T.StructField("sport", T.StringType()),
 ])
 
+# The next edition of both workbooks, under their own headers spelled plainly.
+HR_WORKBOOK = T.StructType([
+    T.StructField("row_no", T.LongType()),
+    T.StructField("id_salarie", T.LongType()),
+    T.StructField("nom", T.StringType()),
+    T.StructField("prenom", T.StringType()),
+    T.StructField("date_de_naissance", T.DateType()),
+    T.StructField("bu", T.StringType()),
+    T.StructField("date_d_embauche", T.DateType()),
+    T.StructField("salaire_brut", T.IntegerType()),
+    T.StructField("type_de_contrat", T.StringType()),
+    T.StructField("nombre_de_jours_de_cp", T.IntegerType()),
+    T.StructField("adresse_du_domicile", T.StringType()),
+    T.StructField("moyen_de_deplacement", T.StringType()),
+])
+
+SPORT_WORKBOOK = T.StructType([
+    T.StructField("row_no", T.LongType()),
+    T.StructField("id_salarie", T.LongType()),
+    T.StructField("pratique_d_un_sport", T.StringType()),
+])
+
 COORD = T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lng", T.DoubleType())])
 
 GEOCODES = T.StructType([
@@ -67,6 +89,8 @@ FEED_RESPONSES = T.StructType([
 INPUTS = {
     "hr_sheet": HR_SHEET,
     "sport_sheet": SPORT_SHEET,
+    "hr_workbook": HR_WORKBOOK,
+    "sport_workbook": SPORT_WORKBOOK,
     "geocodes": GEOCODES,
     "routes": ROUTES,
     "activities": ACTIVITIES,

@@ -25,20 +25,29 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _numbered(spark: SparkSession, path: str, prefix: str, marker: str | None) -> list[int]:
+    """Numbers N of the folders ``<prefix>N`` in ``path`` that hold the file ``marker`` (any if none is given)."""
     fs, p, jvm = _fs(spark, path)
     if not fs.exists(p):
         return []
     out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), f"{BATCH_COLUMN}={REPLACEMENT}/_SUCCESS")
-            if fs.exists(done):
-                out.append(int(name[len(VERSION_PREFIX):]))
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].lstrip("-").isdigit():
+            if marker is None or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
+                out.append(int(name[len(prefix):]))
     return sorted(out)
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return _numbered(spark, path, VERSION_PREFIX, f"{BATCH_COLUMN}={REPLACEMENT}/_SUCCESS")
+
+
+def last_batch(spark: SparkSession, path: str) -> int:
+    """Largest number of a complete batch appended to ``path``, 0 if there is none."""
+    return max([0, *_numbered(spark, path, f"{BATCH_COLUMN}=", "_SUCCESS")])
+
+
 def current_path(spark: SparkSession, path: str) -> str:
     """Folder holding the current contents of a replaced table (the path itself if never versioned)."""
     versions = _versions(spark, path)
@@ -51,8 +60,9 @@ def overwrite(rows: DataFrame, path: str, fmt: str = "parquet") -> str:
     if fmt != "parquet":
         rows.write.format(fmt).mode("overwrite").option("overwriteSchema", "true").save(path)
         return path
-    versions = _versions(spark, path)
-    target = f"{path.rstrip('/')}/{VERSION_PREFIX}{(versions[-1] + 1) if versions else 1}"
+    # A version that was cut off is never read; its number is passed over.
+    taken = _numbered(spark, path, VERSION_PREFIX, None)
+    target = f"{path.rstrip('/')}/{VERSION_PREFIX}{max([0, *taken]) + 1}"
     rows.write.format(fmt).mode("errorifexists").save(f"{target}/{BATCH_COLUMN}={REPLACEMENT}")
     _refresh_names(path)
     return target

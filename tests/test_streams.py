@@ -52,7 +52,7 @@ def test_replayed_batch_is_written_once(spark, small_dir, work):
 
 def test_upsert_stream_equals_replay(spark, small_dir, landed, work):
     upsert.lake_current_upsert(change_stream_source(spark, path=landed, max_files_per_trigger=1), f"{work}/cur",
-                               f"{work}/cp", f"{work}/staging", n_buckets=4)
+                               f"{work}/cp", compact_every=3)
     expected = rows(cdc.current_activities(cdc.cdc_decode(Tables(spark, small_dir).activity_changes)))
     assert rows(upsert.read_current(spark, f"{work}/cur")) == expected
 
