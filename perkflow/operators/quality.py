@@ -85,12 +85,6 @@ def check_not_null(feed: DataFrame) -> DataFrame:
             .where("_c.missing").select("id_employee", "fetched_at", "pos", F.col("_c.column_name").alias("column_name")))
 
 
-def key_violations(rows: DataFrame, key: str) -> DataFrame:
-    """Key values (null counted as one value) that are null or held by more than one row."""
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
-    return counts.where(F.col(key).isNull() | (F.col("n_rows") > 1))
-
-
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str, reference: str) -> DataFrame:
     """Non-null child values without a parent row, counted per value.
 
@@ -102,11 +96,3 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str, r
     keys = parent.select(F.col(parent_key).alias("value")).where(F.col("value").isNotNull()).distinct()
     return (counts.join(keys, "value", "left_anti")
             .select(F.lit(reference).alias("reference"), F.col("value").cast("bigint").alias("value"), "n_rows"))
-
-
-def null_violations(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows with a null in any of ``columns``, tagged with the first such column."""
-    first = None
-    for c in reversed(columns):
-        first = F.when(F.col(c).isNull(), F.lit(c)) if first is None else F.when(F.col(c).isNull(), F.lit(c)).otherwise(first)
-    return rows.withColumn("column_name", first).where(F.col("column_name").isNotNull())

@@ -39,7 +39,3 @@ def activities_to_lake(changes_stream: DataFrame, sports: DataFrame, lake_path:
 def checkpointed_append(stream: DataFrame, path: str, checkpoint: str, timeout_seconds: float | None = None) -> None:
     """Append a stream unchanged to ``path`` in micro-batches, once per batch id."""
     run_available(stream, idempotent_append(path, writer=writer_name(checkpoint)), checkpoint, timeout_seconds)
-
-
-def read_lake(spark, path: str) -> DataFrame:
-    return lake.read(spark, path)

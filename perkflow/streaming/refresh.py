@@ -19,7 +19,6 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from perkflow.operators import bursts as BU
 from perkflow.sources import lake
@@ -128,13 +127,3 @@ def lake_stream_with_refresh(changes_stream: DataFrame, sports: DataFrame, lake_
     finally:
         q.stop()
     return refresher
-
-
-def burst_rows(spark, log: RefreshLog) -> DataFrame:
-    """The logged bursts as ``burst_start, burst_end, n_messages, refresh_no``."""
-    from perkflow.functions.timefmt import micros_to_wall_clock
-    df = spark.createDataFrame([(int(a), int(b), int(n), int(r)) for a, b, n, r in log.bursts],
-                               "s long, e long, n_messages long, refresh_no int")
-    return df.select(micros_to_wall_clock(F.col("s")).alias("burst_start"),
-                     micros_to_wall_clock(F.col("e") + F.lit(60 * 1000000)).alias("burst_end"),
-                     "n_messages", "refresh_no")
