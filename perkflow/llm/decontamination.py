@@ -70,7 +70,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
                             F.slice("words", F.col("start") + 1, F.col("length")).alias("here"))
              .withColumn("here_hash", F.xxhash64("here"))
              .join(windows.drop("length"), F.col("here_hash") == F.col("hash"), "left")
-             .withColumn("hit", F.coalesce(F.col("here") == F.col("window"), F.lit(False)))
+             # Near the end of a document a window is cut short, and is none.
+             .withColumn("hit", F.coalesce((F.col("start") + F.col("length") <= F.col("n_words"))
+                                           & (F.col("here") == F.col("window")), F.lit(False)))
              .where(F.col("hit") | (F.col("start") == 0)))
     span = F.when(F.col("hit"), F.struct("start", "length"))
     items = F.when(F.col("hit"), F.col("items"))

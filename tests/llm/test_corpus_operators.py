@@ -68,6 +68,15 @@ def test_decontamination(spark, docs, texts):
     assert "river stone" not in clean.where("doc_id = 300").first()["text"].lower()
 
 
+def test_short_items_at_the_end_of_documents(spark):
+    docs = [(1, "x y z " * 8 + "red river stone"), (2, "red river stone"), (3, "river stone"), (4, "a stone red")]
+    items = [(1, "Red river stone"), (2, " ".join(f"w{i}" for i in range(20))), (3, "stone")]
+    hits = decontamination.benchmark_hits(spark.createDataFrame(docs, "doc_id long, text string"),
+                                          spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r.doc_id, r.n_words, r.n_hit, len(r["items"])) for r in hits.collect()}
+    assert got == {r[:4] for r in plain.contamination(docs, items)} == {(1, 27, 3, 2), (2, 3, 3, 2), (3, 2, 1, 1), (4, 3, 1, 1)}
+
+
 def test_shared_lines(docs, texts):
     kept = line_dedup.drop_repeated_lines(docs.withColumn("n", line_dedup.line_count(F.col("text"))))
     got = tuples(kept.select("doc_id", "n", "n_dropped_lines", F.sha2(F.coalesce("text", F.lit("")), 256)))
