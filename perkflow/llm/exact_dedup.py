@@ -9,9 +9,9 @@ which are then replaced by the chunk's SHA-256. Documents are equal when their
 ordered identifier lists (recipes) are.
 
 Defined results: a null text counts as empty, and empty texts equal each other.
-A null id loses against any other id of its group. Rows that share both id and
-text are one document written twice: all of them stay or go together. An empty
-table gives an empty result. Columns other than id and text are not read.
+A null id loses against any other id of its group. Of equal texts that share the
+smallest id, one stays. Rows that share both id and text are judged alike, and
+the filter leaves one of them. An empty table gives an empty result. Columns other than id and text are not read.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perkflow.llm.tables import keep_judged, row_rank
+
 # A run of white space other than a single space; single spaces need no change.
 _SPACES = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 # A chunk ends at a sentence end after 1,000 characters, or after 16,000 at the latest.
@@ -49,12 +51,14 @@ def ambiguous_identifiers(texts: DataFrame, text_col: str = "text") -> DataFrame
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
+    """Per document: ``doc_id, keep_id, group_size, kept, text_sha256, text_hash``.
 
     ``keep_id`` is the smallest id among documents of equal text, the one that
-    stays; ``text_sha256`` is the digest of the normalised text.
+    stays; ``text_sha256`` is the digest of the normalised text. ``text_hash``, of
+    the text as it is, tells rows apart that share an id.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), normalised_text(F.col(text_col)).alias("text"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
+                        normalised_text(F.col(text_col)).alias("text"))
     ambiguous = ambiguous_identifiers(texts).scalar()
 
     def identifier(chunk: Column) -> Column:
@@ -62,15 +66,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         return F.when(F.array_contains(F.col("ambiguous"), short), F.sha2(chunk, 256)).otherwise(F.hex(short))
 
     recipes = (texts.withColumn("ambiguous", ambiguous)
-               .select("doc_id", F.sha2("text", 256).alias("text_sha256"),
+               .select("doc_id", "text_hash", F.sha2("text", 256).alias("text_sha256"),
                        F.concat_ws("-", F.transform(content_chunks(F.col("text")), identifier)).alias("recipe")))
-    groups = recipes.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    groups = recipes.groupBy("recipe").agg(F.min(row_rank()).alias("first"), F.count(F.lit(1)).alias("group_size"))
     return (recipes.join(groups, "recipe")
-            .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-                    "text_sha256"))
+            .select("doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", (row_rank() == F.col("first")).alias("kept"),
+                    "text_sha256", "text_hash"))
 
 
 def keep_first_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents whose text another document with a smaller id has."""
-    dropped = exact_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """``docs`` with one row for each text, that of the smallest id."""
+    return keep_judged(docs, exact_duplicates(docs, id_col, text_col), id_col, text_col)

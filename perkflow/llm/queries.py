@@ -16,7 +16,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays for each text, white space aside."""
-    return exact_dedup.exact_duplicates(_table(spark, tables_dir, "documents"))
+    return exact_dedup.exact_duplicates(_table(spark, tables_dir, "documents")).drop("text_hash")
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash of each document and the group of near duplicates it belongs to."""
     groups = simhash_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
-    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ star per local group is passed on, never all pairs.
 
 Defined results: A-Z counts as a-z. A text of one or two words has one shingle;
 a text without words, or null, has fingerprint zero and is linked like any
-other. A null id never names a group that has another id. An empty table gives
-an empty result. Columns other than id and text are not read.
+other. A null id never names a group that has another id. Of texts that share the
+smallest id of their group, one stays, and so does one of rows that share both id
+and text. An empty table gives an empty result. Columns other than id and text are not read.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from perkflow.llm.components import smallest_reachable
-from perkflow.llm.tables import written_table
+from perkflow.llm.tables import keep_judged, row_rank, written_table
 
 SHINGLE_WORDS, RADIUS, SEED = 3, 3, 42
 ONES = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -55,13 +56,14 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Per document: ``doc_id, fingerprint``."""
+    """Per document: ``doc_id, text_hash, fingerprint``."""
 
     @F.arrow_udf(LongType())
     def fingerprint(texts: pa.Array) -> pa.Array:
         return pa.array([simhash(t.as_py() or b"", shingle_words) for t in texts], pa.int64())
 
-    return docs.select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col).cast("binary")).alias("fingerprint"))
+    return docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
+                       fingerprint(F.col(text_col).cast("binary")).alias("fingerprint"))
 
 
 def near_pairs(prints: np.ndarray, last: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -159,19 +161,22 @@ def near_links(prints: DataFrame, radius: int = RADIUS, rows_at_once: int = 1 <<
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """Per document: ``doc_id, fingerprint, component_id``, the smallest id of its group."""
+    """Per document: ``doc_id, fingerprint, component_id, kept, text_hash``.
+
+    ``component_id`` is the smallest id of the document's group, and the document
+    that has it is ``kept``. ``text_hash`` tells rows apart that share an id.
+    """
     marked = written_table(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    prints = marked.groupBy("fingerprint").agg(F.min(row_rank()).alias("first"))
     roots = smallest_reachable(near_links(prints.select("fingerprint"), radius))
     rooted = (prints.join(roots, prints["fingerprint"] == roots["node"], "left")
-              .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
-    groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return (marked.join(rooted.join(groups, "root").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", "fingerprint", "component_id"))
+              .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
+    groups = rooted.groupBy("root").agg(F.min("first").alias("kept_row"))
+    return (marked.join(rooted.join(groups, "root").select("fingerprint", "kept_row"), "fingerprint")
+            .select("doc_id", "fingerprint", F.col("kept_row.doc_id").alias("component_id"),
+                    (row_rank() == F.col("kept_row")).alias("kept"), "text_hash"))
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with only the smallest id of each group of near duplicates."""
-    dropped = (near_duplicates(docs, id_col, text_col, **options)
-               .where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_dropped")))
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["_dropped"]), "left_anti")
+    return keep_judged(docs, near_duplicates(docs, id_col, text_col, **options), id_col, text_col)

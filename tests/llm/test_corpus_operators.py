@@ -51,7 +51,7 @@ def tuples(rows) -> set[tuple]:
 
 
 def test_exact_duplicates(docs, texts):
-    assert tuples(exact_dedup.exact_duplicates(docs)) == plain.exact_duplicates(texts)
+    assert tuples(exact_dedup.exact_duplicates(docs).drop("text_hash")) == plain.exact_duplicates(texts)
     assert exact_dedup.keep_first_copies(docs).count() == sum(kept for *_, kept, _ in plain.exact_duplicates(texts))
 
 
@@ -103,7 +103,21 @@ def test_suffix_array_is_sorted():
 
 def test_near_duplicates(docs, texts):
     groups = simhash_dedup.near_duplicates(docs).withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
-    assert tuples(groups) == plain.near_duplicates(texts)
+    assert tuples(groups.select("doc_id", "fingerprint", "component_id")) == plain.near_duplicates(texts)
+
+
+def test_filters_judge_each_text_of_a_shared_or_missing_id(spark):
+    rows = [(1, "same text here"), (7, "same text here"), (7, "something wholly different"), (None, "same text here"),
+            (None, "a lonely text without an id"), (9, "written twice"), (9, "written twice"), (9, "written  twice")]
+    table = spark.createDataFrame([(d, t, "x", 1) for d, t in rows], "doc_id long, text string, kept string, _copies int")
+    want = [(None, "a lonely text without an id"), (1, "same text here"), (7, "something wholly different")]
+    for keep in (exact_dedup.keep_first_copies, simhash_dedup.keep_one_of_each_group):
+        kept = keep(table)
+        assert kept.columns == table.columns
+        got = sorted(((r.doc_id, r.text) for r in kept.collect()), key=lambda r: r[0] or 0)
+        assert got[:3] == want and len(got) == 4 and got[3][0] == 9
+    order = source_mixing.mixed_documents(table.withColumn("source", F.lit("s")))
+    assert {(r.doc_id, r.text, r.mix_words) for r in order.collect()} == {(d, t, len(t.split())) for d, t in rows}
 
 
 def test_links_by_bit_planes_are_those_by_distance():
