@@ -7,12 +7,15 @@ dictionary built from the file's own first records; each record is a frame of
 its own, compressed with that dictionary.
 
 A task writes under a name of its own attempt and renames the finished file, and
-rows are in id order, so a repeated task replaces its files by the same ones.
-Files are closed at ``archive_bytes``, so that a reader can take one at a time.
+rows are in order of id, payload digest and URL, so a repeated task replaces its
+files by the same ones. Files are closed at ``archive_bytes``, so that a reader
+can take one at a time.
 
 Defined results: null html is an empty payload, a null URL is written as the
 record's own id. A null id counts as smaller than any other and reads back as
-null. An empty table gives no archives and no rows. Other columns are not read.
+null. Rows that share an id are records of their own; the payload digest of a
+revisit tells which of them it refers to. An empty table gives no archives and
+no rows. Other columns are not read.
 """
 
 from __future__ import annotations
@@ -80,11 +83,13 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     page, payload = F.col(id_col), F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
     digests = pages.select(page.alias("page"), F.sha1(payload).alias("digest")).where(F.length(payload) >= min_revisit_bytes)
     holders = digests.groupBy("digest").agg(F.max("page").alias("holder"), F.count(F.lit(1)).alias("pages")).where("pages > 1")
+    # Ids can be null or repeated, so only id and payload together tell which rows are revisits.
     revisits = (digests.join(holders, "digest").where(~F.col("page").eqNullSafe(F.col("holder")))
-                .groupBy("page").agg(F.max("holder").alias("holder")))
-    records = pages.select(page.alias("page"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
-    records = (records.join(revisits.withColumnRenamed("page", "again"), F.col("page").eqNullSafe(F.col("again")), "left")
-               .sortWithinPartitions("page")
+                .select(F.col("page").alias("again"), F.col("digest").alias("copied"), "holder").distinct())
+    records = pages.select(page.alias("page"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"),
+                           F.sha1(payload).alias("digest"))
+    records = (records.join(revisits, F.col("page").eqNullSafe(F.col("again")) & (F.col("digest") == F.col("copied")), "left")
+               .sortWithinPartitions("page", "digest", "url")
                .select(F.col("page").cast("string"), "url", "payload", F.col("holder").cast("string").alias("refers_to"),
                        F.col("holder").isNotNull().alias("revisit")))
 

@@ -197,6 +197,18 @@ def test_web_archives_read_back(spark):
         assert revisit or bytes(r.payload) == payload
 
 
+def test_web_archives_keep_each_payload_of_a_shared_or_missing_id(spark):
+    rows = [(None, "A"), (None, "B"), (7, "A"), (7, "C"), (7, "D"), (8, "C"), (9, "A")]
+    folder = run_folder(spark, "web-archives")
+    pages = spark.createDataFrame([(i, None, h) for i, h in rows], "page_id long, url string, html string")
+    assert warc_archive.write_archives(pages, folder) == len(rows)
+    names = {warc_archive.payload_digest(h.encode()): h for _, h in rows}
+    read = [(r.page_id, names[r.payload_digest], r.refers_to, r.payload and bytes(r.payload).decode())
+            for r in warc_archive.read_archives(spark, folder).collect()]
+    assert sorted(read, key=str) == sorted([(None, "A", 9, None), (None, "B", None, "B"), (7, "A", 9, None), (7, "C", 8, None),
+                                            (7, "D", None, "D"), (8, "C", None, "C"), (9, "A", None, "A")], key=str)
+
+
 def test_token_counts_across_blocks(spark, tmp_path):
     import numpy as np
 
