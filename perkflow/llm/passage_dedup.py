@@ -13,6 +13,11 @@ Before anything is moved, repeats within the same slice of documents are settled
 in place and only the smallest id's window travels, so a passage that a third of
 all documents share reaches its bucket once per slice, not once per document.
 
+A minimiser can also be frequent because many documents have the same few words in
+different surroundings. These windows differ, so none is settled in place, and one
+bucket would get them all. Frequent minimisers are therefore found beforehand, and
+their windows go to buckets by the hash of the whole window, as hashes only.
+
 Defined results: words are runs of anything but ASCII white space. A null or
 short text has no windows and stays. Ids are whole numbers; a document without
 one stays whole and does not count. Rows that share an id never remove words
@@ -21,17 +26,21 @@ from each other. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 WINDOW, TRIPLE = 13, 3
 SLICE_BYTES = 4 << 20
+MOST_STRINGS = 1 << 13  # with one minimiser in one bucket, about
+KNOWN, STRINGS, HASHES = range(3)  # what a packed row holds
 _random = np.random.default_rng(20)
 BYTES = _random.integers(1, 2**64, 256, np.uint64)
 BYTES[[10, 32]] = 0  # the separators of packed text
@@ -135,6 +144,50 @@ def _unpack(packed: bytes, columns: int) -> tuple[np.ndarray, bytes]:
     return np.frombuffer(data, "<i8", columns * n, 8).reshape(columns, n).cumsum(1), data[8 + 8 * columns * n:]
 
 
+def frequent_keys(texts: DataFrame, keyed: Callable[[bytes], tuple[np.ndarray, np.ndarray]], most: int) -> np.ndarray:
+    """Keys that more than about ``most`` different strings have; ``keyed`` gives the keys and hashes of a text's strings.
+
+    They are estimated from a sample of the texts, of long ones from a sample of
+    their parts. They only decide how windows travel, never which ones are found.
+    """
+    share = min(1.0, 128 / most)
+    long, part = 1 << 20, 1 << 16
+
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng(TaskContext.get().partitionId())
+        for text in (x.as_py() for batch in batches for x in batch.column(0)):
+            parts = [text]
+            if len(text) > long:
+                parts = [text[lo:lo + part] for lo in range(0, len(text), part) if rng.random() < share]
+            for keys, strings in map(keyed, parts):
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(strings.view(np.int64))], names=["key", "string"])
+
+    some = texts.where((F.octet_length("text") > long) | (F.rand(7) < share)).select("text")
+    counts = some.mapInArrow(sampled, "key long, string long").distinct().groupBy("key").count()
+    return np.sort(np.array([r["key"] for r in counts.where(F.col("count") > most * share).collect()], np.int64).view(np.uint64))
+
+
+def _keyed_strings(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Minimiser and hash of each run of windows."""
+    words = text.split()
+    if len(words) < window:
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+    p = Pieces(b" ".join(words), window)
+    least = rolling_least(rolled(p.hashes, TRIPLE, BASES[1]), window - TRIPLE + 1)
+    a, b = runs(p.windows, least)
+    whole = rolled(p.hashes, window, BASES[0])
+    return least[a], mixed(whole[a]) + whole[b - 1]
+
+
+def by_bucket(bucket: np.ndarray, columns: list[np.ndarray]) -> Iterator[tuple[int, bytes]]:
+    """The columns packed for each bucket."""
+    order = np.argsort(bucket, kind="stable")
+    bucket, columns = bucket[order], [c[order] for c in columns]
+    cuts = np.r_[0, np.flatnonzero(np.diff(bucket)) + 1, len(bucket)]
+    for i, j in zip(cuts[:-1], cuts[1:]):
+        yield int(bucket[i]), _pack([c[i:j] for c in columns])
+
+
 def _slices(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[list[bytes], list[int], list[int]]]:
     """Pieces of documents, about ``SLICE_BYTES`` at a time: packed words, document id, place of the first word."""
     pieces, docs, places, size = [], [], [], 0
@@ -153,7 +206,7 @@ def _slices(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[li
         yield pieces, docs, places
 
 
-def _super_kmers(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _super_kmers(batches: Iterator[pa.RecordBatch], window: int, buckets: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Packed strings by bucket, and what is already known to go."""
     for texts, docs, places in _slices(batches, window):
         docs, places = np.array(docs, np.int64), np.array(places, np.int64)
@@ -166,9 +219,19 @@ def _super_kmers(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -
             at = p.windows[gone]
             a, b = runs(at, p.piece[at])
             found.append(int(docs[0] % buckets))
-            packed.append((True, _pack([docs[p.piece[at[a]]], where[gone][a], b - a + window - 1])))
+            packed.append((KNOWN, _pack([docs[p.piece[at[a]]], where[gone][a], b - a + window - 1])))
         at, least, where = p.windows[~gone], least[~gone], where[~gone]
         a, b = runs(at, least)
+        often = np.isin(least[a], frequent)
+        if often.any():
+            apart = np.repeat(often, b - a)
+            keys, checks = (rolled(p.hashes, window, base)[at[apart]] for base in BASES)
+            i, j = runs(at[apart], keys)  # a word repeated many times gives many equal neighbours
+            for number, hashes in by_bucket((keys[i] % np.uint64(buckets)).astype(np.int64), [
+                    keys[i].view(np.int64), checks[i].view(np.int64), docs[p.piece[at[apart][i]]], where[apart][i], j - i]):
+                found.append(number)
+                packed.append((HASHES, hashes))
+            a, b = a[~often], b[~often]
         bucket = (least[a] % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         a, b, bucket = a[order], b[order], bucket[order]
@@ -178,17 +241,25 @@ def _super_kmers(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -
         cuts = np.r_[0, np.flatnonzero(np.diff(bucket)) + 1, len(bucket)] if len(bucket) else [0]
         for i, j in zip(cuts[:-1], cuts[1:]):
             found.append(int(bucket[i]))
-            packed.append((False, _pack([doc[i:j], where[i:j]], b"\n".join([text[x:y] for x, y in zip(lo[i:j], hi[i:j])]))))
+            packed.append((STRINGS, _pack([doc[i:j], where[i:j]], b"\n".join([text[x:y] for x, y in zip(lo[i:j], hi[i:j])]))))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(found, pa.int32()), pa.array([k for k, _ in packed], pa.bool_()), pa.array([x for _, x in packed], pa.binary())],
-            names=["bucket", "known", "packed"])
+            [pa.array(found, pa.int32()), pa.array([k for k, _ in packed], pa.int32()), pa.array([x for _, x in packed], pa.binary())],
+            names=["bucket", "kind", "packed"])
 
 
 def _judge(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Spans of words that go, one bucket at a time; the rows come sorted by bucket."""
+    """Spans of words that go, one bucket at a time; the rows come sorted by bucket and kind."""
     def spans(numbers: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(n) for n in numbers], names=["doc_id", "place", "words"])
 
+    def judged_hashes(bucket: list[bytes]) -> Iterator[pa.RecordBatch]:
+        keys, checks, docs, places, count = np.hstack([_unpack(x, 5)[0] for x in bucket])
+        order = np.lexsort((docs, checks, keys))
+        new = np.r_[True, (np.diff(keys[order]) != 0) | (np.diff(checks[order]) != 0)]
+        gone = order[docs[order] > docs[order][new][np.cumsum(new) - 1]]
+        if len(gone):
+            yield spans(np.stack([docs[gone], places[gone], count[gone] + window - 1]))
+
     def judged(bucket: list[bytes]) -> Iterator[pa.RecordBatch]:
         parts = [_unpack(x, 2) for x in bucket]
         docs, places = np.hstack([n for n, _ in parts])
@@ -199,35 +270,34 @@ def _judge(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
             piece = p.piece[at[a]]
             yield spans(np.stack([docs[piece], places[piece] + at[a] - p.first[piece], b - a + window - 1]))
 
-    held, current = [], None
-    for batch in batches:
-        for bucket, known, packed in zip(*(c.to_pylist() for c in batch.columns)):
-            if known:
-                yield spans(_unpack(packed, 3)[0])
-                continue
-            if bucket != current and held:
-                yield from judged(held)
-                held = []
-            current = bucket
-            held.append(packed)
-    if held:
-        yield from judged(held)
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    for (_, kind), group in groupby(rows, lambda row: row[:2]):
+        if kind == KNOWN:
+            yield from (spans(_unpack(packed, 3)[0]) for *_, packed in group)
+        else:
+            yield from (judged if kind == STRINGS else judged_hashes)([packed for *_, packed in group])
+
+
+def packed_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
+                   buckets: int | None = None, most: int = MOST_STRINGS) -> DataFrame:
+    """Windows on their way to their buckets: ``bucket, kind, packed``."""
+    buckets = buckets or 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(id_col).cast("long").alias("doc_id"), text_tag(F.col(text_col)).alias("tag"), F.col(text_col).cast("binary").alias("text"))
+    frequent = frequent_keys(texts, lambda text: _keyed_strings(text, window), most)
+    return texts.mapInArrow(lambda b: _super_kmers(b, window, buckets, frequent), "bucket int, kind int, packed binary")
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int | None = None, most: int = MOST_STRINGS) -> DataFrame:
     """Spans of words that go: ``doc_id, place, words``.
 
     ``place`` is the span's first word (from 0) plus a tag of the text in its
     upper bits, which tells rows apart that share an id.
     """
-    spark = docs.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = buckets or 8 * partitions
-    texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("doc_id"), text_tag(F.col(text_col)).alias("tag"), F.col(text_col).cast("binary").alias("text"))
-    packed = texts.mapInArrow(lambda b: _super_kmers(b, window, buckets), "bucket int, known boolean, packed binary")
-    return (packed.repartition(partitions, "bucket").sortWithinPartitions("bucket")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (packed_windows(docs, id_col, text_col, window, buckets, most)
+            .repartition(partitions, "bucket").sortWithinPartitions("bucket", "kind")
             .mapInArrow(lambda b: _judge(b, window), "doc_id long, place long, words long"))
 
 
@@ -252,10 +322,10 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
-                           buckets: int | None = None) -> DataFrame:
+                           buckets: int | None = None, most: int = MOST_STRINGS) -> DataFrame:
     """``docs`` with the repeated words cut, the others joined by single spaces, and ``n_words`` and ``n_removed`` added."""
     below = (1 << 40) - 1
-    spans = (repeated_spans(docs, id_col, text_col, window, buckets)
+    spans = (repeated_spans(docs, id_col, text_col, window, buckets, most)
              .groupBy(F.col("doc_id").alias("_id"), F.col("place").bitwiseAND(F.lit(~below)).alias("_tag"))
              .agg(F.collect_list(F.struct(F.col("place").bitwiseAND(F.lit(below)).alias("start"), "words")).alias("_spans")))
     joined = docs.join(spans, (docs[id_col].cast("long") == spans["_id"]) & (text_tag(docs[text_col]) == spans["_tag"]), "left")

@@ -13,6 +13,11 @@ borders. A suffix array over the blocks orders them, and windows are equal when
 their seven whole blocks start suffixes that agree that far and the bytes left
 and right of them agree as well.
 
+Where very many documents have one line in different surroundings, the windows over
+it differ but share their anchor, and one bucket would get them all. Such frequent
+anchors are found beforehand. Their windows go to buckets by the hash of the whole
+window, as 128-bit hashes only, and those with equal hashes are equal.
+
 Defined results: null and short texts have no windows and stay. Ids are whole
 numbers; a document without one stays whole and does not count. Rows that share
 id and text repeat each other. An empty table gives an empty result.
@@ -22,6 +27,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +35,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from perkflow.llm.passage_dedup import BASES, STEP, _pack, _unpack, mixed, rolled, rolling_least, runs, text_tag
+from perkflow.llm.passage_dedup import (BASES, HASHES, KNOWN, MOST_STRINGS, STEP, STRINGS, _pack, _unpack, by_bucket, frequent_keys,
+                                        mixed, rolled, rolling_least, runs, text_tag)
 from perkflow.llm.suffix_array import suffix_array
 
 LENGTH, GRAM, BLOCK = 200, 32, 25
@@ -126,7 +133,18 @@ def _candidate_texts(batches: Iterator[pa.RecordBatch]):
         yield doc, tag + start, text[start:end + LENGTH - 1]
 
 
-def _packed_strings(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _keyed_strings(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Anchor and hash of each run of windows."""
+    if len(text) < LENGTH:
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+    t = Texts([text])
+    anchor, grams = t.anchors()
+    a, b = runs(t.windows, anchor)
+    whole = rolled(t.hashes, LENGTH, BASES[0])
+    return grams[anchor[a]], mixed(whole[a]) + whole[b - 1]
+
+
+def _packed_strings(batches: Iterator[pa.RecordBatch], buckets: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Strings of neighbouring windows by bucket, and what is already known to go."""
     for texts, docs, places in _slices(_candidate_texts(batches), SLICE_BYTES):
         t = Texts(texts)
@@ -143,23 +161,32 @@ def _packed_strings(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator
         if gone.any():
             a, b = runs(t.windows[gone], t.owner[gone])
             found.append(int(docs[0] % buckets))
-            packed.append((True, _pack([docs[t.owner[gone][a]], where[gone][a], b - a + LENGTH - 1])))
+            packed.append((KNOWN, _pack([docs[t.owner[gone][a]], where[gone][a], b - a + LENGTH - 1])))
         left = np.flatnonzero(~later)
         a, b = runs(t.windows[left], anchor[left])
+        often = np.isin(grams[anchor[left[a]]], frequent)
+        if often.any():
+            apart = left[np.repeat(often, b - a)]
+            checks = rolled(t.hashes, LENGTH, BASES[1])[t.windows[apart]]
+            for number, hashes in by_bucket((keys[apart] % np.uint64(buckets)).astype(np.int64), [
+                    keys[apart].view(np.int64), checks.view(np.int64), docs[t.owner[apart]], where[apart]]):
+                found.append(number)
+                packed.append((HASHES, hashes))
+            a, b = a[~often], b[~often]
         a, b = left[a], left[b - 1]
         bucket = (grams[anchor[a]] % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         a, b, bucket = a[order], b[order], bucket[order]
         lo, hi = t.windows[a], t.windows[b] + LENGTH
         numbers = [docs[t.owner[a]], where[a], anchor[a] - lo, hi - lo]
-        cuts = np.r_[0, np.flatnonzero(np.diff(bucket)) + 1, len(bucket)]
+        cuts = np.r_[0, np.flatnonzero(np.diff(bucket)) + 1, len(bucket)] if len(bucket) else [0]
         for i, j in zip(cuts[:-1], cuts[1:]):
             found.append(int(bucket[i]))
-            packed.append((False, _pack([x[i:j] for x in numbers],
+            packed.append((STRINGS, _pack([x[i:j] for x in numbers],
                                         b"".join([t.joined[x:y] for x, y in zip(lo[i:j].tolist(), hi[i:j].tolist())]))))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(found, pa.int32()), pa.array([k for k, _ in packed], pa.bool_()), pa.array([x for _, x in packed], pa.binary())],
-            names=["bucket", "known", "packed"])
+            [pa.array(found, pa.int32()), pa.array([k for k, _ in packed], pa.int32()), pa.array([x for _, x in packed], pa.binary())],
+            names=["bucket", "kind", "packed"])
 
 
 def repeated_windows(strings: list[bytes], anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -212,9 +239,17 @@ def repeated_windows(strings: list[bytes], anchors: np.ndarray) -> tuple[np.ndar
 
 
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of bytes that go, one bucket at a time; the rows come sorted by bucket."""
+    """Spans of bytes that go, one bucket at a time; the rows come sorted by bucket and kind."""
     names = ["doc_id", "place", "bytes"]
 
+    def judged_hashes(bucket: list[bytes]) -> Iterator[pa.RecordBatch]:
+        keys, checks, docs, places = np.hstack([_unpack(x, 4)[0] for x in bucket])
+        order = np.lexsort((checks, keys))
+        same = (np.diff(keys[order]) == 0) & (np.diff(checks[order]) == 0)
+        again = order[np.r_[False, same] | np.r_[same, False]]
+        if len(again):
+            yield _record(names, [docs[again], places[again], np.full(len(again), LENGTH)])
+
     def judged(bucket: list[bytes]) -> Iterator[pa.RecordBatch]:
         numbers, strings = [], []
         for x in bucket:
@@ -239,18 +274,11 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(row):
                 yield _record(names, [docs[row], places[row] + start[a], b - a + LENGTH - 1])
 
-    held, current = [], None
-    for bucket, known, packed in _values(batches):
-        if known:
-            yield _record(names, list(_unpack(packed, 3)[0]))
-            continue
-        if bucket != current and held:
-            yield from judged(held)
-            held = []
-        current = bucket
-        held.append(packed)
-    if held:
-        yield from judged(held)
+    for (_, kind), group in groupby(_values(batches), lambda row: row[:2]):
+        if kind == KNOWN:
+            yield from (_record(names, list(_unpack(packed, 3)[0])) for *_, packed in group)
+        else:
+            yield from (judged if kind == STRINGS else judged_hashes)([packed for *_, packed in group])
 
 
 def _spans_by_text(spans: DataFrame, size: str) -> DataFrame:
@@ -260,18 +288,26 @@ def _spans_by_text(spans: DataFrame, size: str) -> DataFrame:
             .agg(F.collect_list(F.struct(F.col("place").bitwiseAND(F.lit(below)).alias("start"), size)).alias("_spans")))
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", buckets: int | None = None) -> DataFrame:
-    """Spans of bytes that go, which may overlap: ``doc_id, place, bytes``; ``place`` has a tag of the text in its upper bits."""
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = buckets or 4 * partitions
+def packed_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", buckets: int | None = None,
+                   most: int = MOST_STRINGS) -> DataFrame:
+    """Candidate windows on their way to their buckets: ``bucket, kind, packed``."""
+    buckets = buckets or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = F.col(text_col)
     texts = (docs.where(F.col(id_col).isNotNull() & (F.octet_length(text) >= LENGTH))
              .select(F.col(id_col).cast("long").alias("doc_id"), text_tag(text).alias("tag"), text.cast("binary").alias("text")))
+    frequent = frequent_keys(texts, _keyed_strings, most)
     runs_found = _spans_by_text(candidate_runs(texts), "windows")
     candidates = (texts.join(runs_found, (F.col("doc_id") == F.col("_id")) & (F.col("tag") == F.col("_tag")))
                   .select("doc_id", "tag", "text", "_spans"))
-    packed = candidates.mapInArrow(lambda b: _packed_strings(b, buckets), "bucket int, known boolean, packed binary")
-    return (packed.repartition(partitions, "bucket").sortWithinPartitions("bucket")
+    return candidates.mapInArrow(lambda b: _packed_strings(b, buckets, frequent), "bucket int, kind int, packed binary")
+
+
+def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", buckets: int | None = None,
+                   most: int = MOST_STRINGS) -> DataFrame:
+    """Spans of bytes that go, which may overlap: ``doc_id, place, bytes``; ``place`` has a tag of the text in its upper bits."""
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (packed_windows(docs, id_col, text_col, buckets, most)
+            .repartition(partitions, "bucket").sortWithinPartitions("bucket", "kind")
             .mapInArrow(_judge, "doc_id long, place long, bytes long"))
 
 
@@ -295,13 +331,14 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
                                       names=["kept", "n_removed", "n_spans"])
 
 
-def cut_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", buckets: int | None = None) -> DataFrame:
+def cut_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", buckets: int | None = None,
+                         most: int = MOST_STRINGS) -> DataFrame:
     """``docs`` with ``kept``, ``n_removed`` and ``n_spans`` added.
 
     ``kept`` has the bytes that remain. A cut may split a character, so they need
     not be valid UTF-8.
     """
-    spans = _spans_by_text(repeated_spans(docs, id_col, text_col, buckets), "bytes")
+    spans = _spans_by_text(repeated_spans(docs, id_col, text_col, buckets, most), "bytes")
     joined = docs.join(spans, (docs[id_col].cast("long") == spans["_id"]) & (text_tag(docs[text_col]) == spans["_tag"]), "left")
     return (joined.withColumn("_cut", _without_spans(F.col(text_col).cast("binary"), "_spans"))
             .select(*(docs[c] for c in docs.columns), "_cut.*"))

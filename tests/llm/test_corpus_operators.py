@@ -94,6 +94,27 @@ def test_repeated_strings(docs, texts):
     assert got == plain.kept_bytes(texts)
 
 
+def test_a_line_in_many_surroundings_is_spread_over_buckets(spark):
+    rng = random.Random(8)
+    line = " ".join(f"consider{i}able" for i in range(12))  # shorter than a window of either operator
+
+    def noise(n: int) -> str:
+        return " ".join(f"{rng.getrandbits(24):x}" for _ in range(n))
+
+    around = [(noise(30), noise(30)) for _ in range(360)]
+    around += [(noise(30) + before[-90:], after[:90] + noise(30)) for before, after in around[::9]]
+    texts = [(i, f"{before} {line} {after}") for i, (before, after) in enumerate(around)] + [(500, "same " * 300 + line), (501, "same " * 300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(6)
+    kept = passage_dedup.drop_repeated_passages(docs, most=50)
+    assert tuples(kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256))) == plain.kept_words(texts)
+    cut = suffix_dedup.cut_repeated_strings(docs, most=50)
+    assert tuples(cut.select("doc_id", F.octet_length("text"), "n_removed", "n_spans", F.sha2("kept", 256))) == plain.kept_bytes(texts)
+    for operator in (passage_dedup, suffix_dedup):
+        sizes = [r["size"] for r in operator.packed_windows(docs, buckets=100, most=50).groupBy("bucket")
+                 .agg(F.sum(F.length("packed")).alias("size")).collect()]
+        assert max(sizes) < sum(sizes) / 40
+
+
 def test_suffix_array_is_sorted():
     rng = random.Random(5)
     for _ in range(500):
