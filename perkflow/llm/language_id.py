@@ -7,7 +7,7 @@ one temperature is fitted on rows that the training did not see, so that the
 score is a probability.
 
 Document frequencies are counted over all labelled documents. The regression
-itself is fitted in one task, on at most ``per_language`` documents of each
+itself is fitted in one task, on at most ``per_language`` different texts of each
 language, drawn by a hash of the text; predictions read every text whole.
 
 Defined results: a null text, or one without a letter, is ``und`` with score 0.
@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -114,11 +114,26 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
+def training_texts(known: DataFrame, texts: dict[str, int], per_language: int) -> DataFrame:
+    """``text, lang, drawn``: ``per_language`` different texts of each language, or all if it has fewer.
+
+    ``texts`` has the number of different texts of each language.
+    """
+    place = F.pmod("drawn", F.lit(1 << 20))
+    # About twice as many as needed, so that few rows are ranked.
+    rates = F.create_map(*(F.lit(x) for lang, n in texts.items() for x in (lang, min(1.0, (2 * per_language + 100) / n))))
+    some = (known.withColumn("drawn", F.xxhash64("text", F.lit(1))).where(place < rates[F.col("lang")] * (1 << 20))
+            .groupBy("lang", "drawn").agg(F.min("text").alias("text")))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(place, "drawn"))
+    return some.withColumn("rank", rank).where(F.col("rank") <= per_language).select("text", "lang", "drawn")
+
+
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 1500) -> LanguageModel:
     """Learn from the rows that have a language and letters."""
     known = (labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
              .where(F.col("lang").isNotNull() & has_letter(F.col("text"))))
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    sizes = (known.groupBy("lang", F.xxhash64("text", F.lit(1)).alias("drawn")).count()
+             .groupBy("lang").agg(F.sum("count").alias("rows"), F.count(F.lit(1)).alias("texts")).collect())
     if not sizes:
         return LanguageModel([], np.ones(FEATURES), np.zeros((FEATURES, 0)), 1.0)
 
@@ -130,16 +145,13 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
         found = np.flatnonzero(docs)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(docs[found])], names=["slot", "docs"])
 
-    total = sum(sizes.values())
+    total = sum(r["rows"] for r in sizes)
     idf = np.full(FEATURES, np.log(1.0 + total) + 1)
     for r in known.select("text").mapInArrow(frequencies, "slot long, docs long").groupBy("slot").agg(F.sum("docs").alias("docs")).collect():
         idf[r["slot"]] = np.log((1 + total) / (1 + r["docs"])) + 1
 
-    languages = sorted(sizes)
-    drawn = F.xxhash64("text", F.lit(1))
-    rates = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, per_language / sizes[lang]))))
-    sample = (known.withColumn("drawn", drawn).where(F.pmod("drawn", F.lit(1 << 20)) < rates[F.col("lang")] * (1 << 20))
-              .select("text", "lang", "drawn"))
+    languages = sorted(r["lang"] for r in sizes)
+    sample = training_texts(known, {r["lang"]: r["texts"] for r in sizes}, per_language)
 
     def fitted(table: pa.Table) -> pa.Table:
         table = table.sort_by([("drawn", "ascending"), ("text", "ascending")])

@@ -199,6 +199,13 @@ def test_language_identification(spark):
     assert table.select(language_id.language_of(F.col("text"), nothing).alias("f")).select("f.lang").distinct().collect() == [("und",)]
 
 
+def test_language_training_takes_each_text_once(spark):
+    rows = [("the same again", "en")] * 3000 + [(f"text number {i}", "en") for i in range(90)] + [(f"texte {i}", "fr") for i in range(5)]
+    drawn = language_id.training_texts(spark.createDataFrame(rows, "text string, lang string"), {"en": 91, "fr": 5}, 20).collect()
+    assert len({(r.lang, r.text) for r in drawn}) == len(drawn)
+    assert sorted(r.lang for r in drawn) == ["en"] * 20 + ["fr"] * 5
+
+
 def test_web_archives_read_back(spark):
     rng = random.Random(2)
     html = [None, "", "é", "<p>same</p>", "<p>same</p>"] + [f"<html><body>{sentence(rng, 40)}</body></html>" for _ in range(60)]
