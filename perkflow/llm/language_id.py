@@ -190,8 +190,11 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text
     """``docs`` without texts of undetermined language.
 
     These have no letters, or no language that is ``min_lift`` times as likely as
-    a blind guess. Short texts score low but mostly right, so the bar is low.
+    a blind guess. Short texts score low but mostly right, so the bar is low. If
+    the model knows no language, only texts without letters go.
     """
+    if not model.languages:
+        return docs.where(has_letter(F.col(text_col)))
     least = min(min_lift / max(len(model.languages), 1), 0.9)
     return (docs.withColumn("_language", language_of(F.col(text_col), model))
             .where((F.col("_language.lang") != UNDETERMINED) & (F.col("_language.score") >= least)).drop("_language"))

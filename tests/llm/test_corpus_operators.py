@@ -206,6 +206,11 @@ def test_language_training_takes_each_text_once(spark):
     assert sorted(r.lang for r in drawn) == ["en"] * 20 + ["fr"] * 5
 
 
+def test_texts_stay_where_no_language_was_learned(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, "en")], "doc_id long, text string, lang string")
+    assert tuples(language_id.keep_identified(docs, language_id.train(docs)).select("doc_id")) == {(1,)}
+
+
 def test_web_archives_read_back(spark):
     rng = random.Random(2)
     html = [None, "", "é", "<p>same</p>", "<p>same</p>"] + [f"<html><body>{sentence(rng, 40)}</body></html>" for _ in range(60)]
