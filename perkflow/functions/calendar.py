@@ -53,4 +53,4 @@ def date_literal(d: date) -> Column:
 
 def ntz_literal(value: datetime) -> Column:
     """A zone-less timestamp literal of a Python ``datetime`` (read as wall-clock, whatever the zones)."""
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")

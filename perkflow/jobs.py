@@ -199,10 +199,17 @@ def employee_benefits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- feed and ingest
 
-def _ingest(spark: SparkSession, tables_dir: str):
+def _ingested(spark: SparkSession, tables_dir: str, output: str, constraints: tuple[str, ...]) -> DataFrame:
+    """One output of an ingest of the whole feed, written so that the ingest can let go of its inputs."""
     from perkflow.plans.ingest import ingest_activities as run
-    t, norm = _norm(spark, tables_dir)
-    return run(t.feed_responses, t.activities, norm.employees, norm.dimensions["sports"])
+    from perkflow.session import run_folder
+    t, norm = _stored_hr(spark, tables_dir)
+    result, folder = run(t.feed_responses, t.activities, norm.employees, norm.dimensions["sports"], constraints), run_folder(spark, output)
+    try:
+        getattr(result, output).write.parquet(folder)
+    finally:
+        result.release()
+    return spark.read.parquet(folder)
 
 
 def activity_feed_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,12 +248,16 @@ def validate_and_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The rejected replies are also written, with their reason, to a quarantine folder.
     """
-    from perkflow.operators.quality import split_replies, validate_replies
+    from perkflow.operators import quality as Q
     from perkflow.session import run_folder
-    feed = Tables(spark, tables_dir).feed_responses
-    _, rejected = split_replies(feed)
-    rejected.write.mode("errorifexists").parquet(run_folder(spark, "rejected-replies"))
-    return validate_replies(feed)
+    judged = Q.judged_replies(Tables(spark, tables_dir).feed_responses).persist()
+    folder = run_folder(spark, "replies")
+    try:
+        Q.rejected_replies(judged).write.parquet(f"{folder}/rejected")
+        Q.verdicts(judged).write.parquet(f"{folder}/verdicts")
+    finally:
+        judged.unpersist()
+    return spark.read.parquet(f"{folder}/verdicts")
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,7 +267,8 @@ def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def guarded_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per accepted reply: whether it loaded, how many new rows, and the first violated constraint."""
-    return _ingest(spark, tables_dir).loads
+    from perkflow.operators.quality import LOAD_CONSTRAINTS
+    return _ingested(spark, tables_dir, "loads", LOAD_CONSTRAINTS)
 
 
 def ingest_activities(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
@@ -280,7 +292,7 @@ def nightly_store_runs(spark: SparkSession, tables_dir: str, store_path: str | N
 
 
 def assign_activity_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ingest(spark, tables_dir).rows.select("id", "id_employee", "start_date")
+    return _ingested(spark, tables_dir, "rows", ("employee",)).select("id", "id_employee", "start_date")
 
 
 def new_activities_only(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,9 +341,10 @@ def change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     from perkflow.operators import cdc
     from perkflow.session import run_folder
     old = cdc.current_activities(_decoded(spark, tables_dir).where(F.col("ts_ms") < CHANGE_FEED_CUTOFF_MS))
-    events = cdc.change_feed(old, Tables(spark, tables_dir).activities)
-    cdc.to_envelope(events, F.lit(CHANGE_FEED_CUTOFF_MS)).write.mode("errorifexists").parquet(
-        run_folder(spark, "change-feed"))
+    folder = run_folder(spark, "change-feed")
+    cdc.change_feed(old, Tables(spark, tables_dir).activities).write.parquet(f"{folder}/events")
+    events = spark.read.parquet(f"{folder}/events")
+    cdc.to_envelope(events, F.lit(CHANGE_FEED_CUTOFF_MS)).write.parquet(f"{folder}/messages")
     return events
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkflow import schemas
-from perkflow.functions.strictjson import is_json, strict_json
+from perkflow.functions.strictjson import read_json, with_computed
 from perkflow.functions.timefmt import micros_to_wall_clock, wall_clock_to_micros
 
 MSG_KEY = ["msg_partition", "msg_offset"]
@@ -20,16 +20,15 @@ IMAGE_FIELDS = [f.name for f in schemas.ROW_IMAGE.fields]
 OPS = ("r", "c", "u", "d")
 
 
-def envelope(value: Column) -> Column:
-    return strict_json(value.cast("string"), schemas.ENVELOPE)
+def _parsed(changes: DataFrame) -> DataFrame:
+    """Messages with ``_json``, the envelope that their value holds and whether it is JSON at all."""
+    return with_computed(changes, "_json", read_json(F.col("value").cast("string"), schemas.ENVELOPE))
 
 
 def cdc_decode(changes: DataFrame) -> DataFrame:
     """``msg_partition, msg_offset, arrived_at, op, ts_ms, before, after`` for every message."""
-    env = envelope(F.col("value"))
-    return changes.select(*MSG_KEY, "arrived_at", env["payload"].alias("_p")).select(
-        *MSG_KEY, "arrived_at", F.col("_p.op").alias("op"), F.col("_p.ts_ms").alias("ts_ms"),
-        F.col("_p.before").alias("before"), F.col("_p.after").alias("after"))
+    payload = F.col("_json.value.payload")
+    return _parsed(changes).select(*MSG_KEY, "arrived_at", *[payload[f].alias(f) for f in ("op", "ts_ms", "before", "after")])
 
 
 def cdc_after_image(decoded: DataFrame) -> DataFrame:
@@ -44,13 +43,12 @@ def cdc_live_rows(decoded: DataFrame) -> DataFrame:
 
 def message_kind(changes: DataFrame) -> DataFrame:
     """Each message with ``kind``: tombstone, invalid, no_payload or the payload's op."""
-    text = F.col("value").cast("string")
-    env = envelope(F.col("value"))
+    payload = F.col("_json.value.payload")
     kind = (F.when(F.col("value").isNull(), F.lit("tombstone"))
-            .when(~is_json(text), F.lit("invalid"))
-            .when(env["payload"].isNull(), F.lit("no_payload"))
-            .otherwise(env["payload"]["op"]))
-    return changes.select(*MSG_KEY, "arrived_at", kind.alias("kind"))
+            .when(~F.col("_json.valid"), F.lit("invalid"))
+            .when(payload.isNull(), F.lit("no_payload"))
+            .otherwise(payload["op"]))
+    return _parsed(changes).select(*MSG_KEY, "arrived_at", kind.alias("kind"))
 
 
 def image_to_activity(image: Column) -> list[Column]:

@@ -6,9 +6,10 @@ reply needs no shuffle however many elements it holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perkflow.functions.strictjson import with_computed
 from perkflow.sources import feed as FD
 
 # Reply rules in the order they are checked; the first broken one is reported.
@@ -24,23 +25,18 @@ def distinct_replies(feed: DataFrame) -> DataFrame:
 
 
 def reply_checks(feed: DataFrame) -> DataFrame:
-    """Per distinct reply: element counts breaking each rule, and whether the body is an array."""
-    r = (distinct_replies(feed).withColumn("_els", FD.body_elements(F.col("body")))
-         .withColumn("_p", FD.parsed_elements(F.col("_els"))))
-    els = F.col("_p")
+    """Distinct replies with their elements and, for each rule, the number of elements that break it."""
+    replies = with_computed(distinct_replies(feed), "elements", FD.parsed_elements(F.col("body")))
 
-    def count(pred):
-        return F.size(F.filter(els, pred)).cast("bigint")
+    def count(broken) -> Column:
+        return F.size(F.filter("elements", broken)).cast("bigint")
 
-    return r.select(
-        *FD.REPLY_KEY, "http_status",
-        (F.col("http_status") == 200).alias("status_ok"),
-        F.col("_els").isNotNull().alias("body_ok"),
-        count(lambda p: FD.sport_unexpected_parsed(p)).alias("unexpected_count"),
-        count(lambda p: FD.bad_time_parsed(p, "start_date")).alias("bad_start"),
-        count(lambda p: FD.bad_time_parsed(p, "end_date")).alias("bad_end"),
-        count(lambda p: FD.null_time_parsed(p, "start_date") | FD.null_time_parsed(p, "end_date")).alias("null_dates"),
-    )
+    return replies.select(
+        "*", (F.col("http_status") == 200).alias("status_ok"), F.col("elements").isNotNull().alias("body_ok"),
+        count(lambda e: FD.sport_unexpected(e)).alias("unexpected_count"),
+        count(lambda e: FD.bad_time(e, "start_date")).alias("bad_start"),
+        count(lambda e: FD.bad_time(e, "end_date")).alias("bad_end"),
+        count(lambda e: e["start_date"].isNull() | e["end_date"].isNull()).alias("null_dates"))
 
 
 def expect_values_in_set(feed: DataFrame) -> DataFrame:
@@ -56,24 +52,28 @@ def expect_column_type(feed: DataFrame) -> DataFrame:
                     ((F.col("bad_start") + F.col("bad_end")) == 0).alias("success"))
 
 
-def validate_replies(feed: DataFrame) -> DataFrame:
-    """Every distinct reply with ``accepted`` and ``reason``, the first rule it breaks."""
-    c = reply_checks(feed)
+def judged_replies(feed: DataFrame) -> DataFrame:
+    """Distinct replies as they came, with their parsed ``elements`` and ``reason``, the first rule that each breaks."""
     reason = (F.when(~F.coalesce(F.col("status_ok"), F.lit(False)), F.lit("status"))
               .when(~F.col("body_ok"), F.lit("body"))
               .when(F.col("unexpected_count") > 0, F.lit("sport"))
               .when((F.col("bad_start") + F.col("bad_end") + F.col("null_dates")) > 0, F.lit("date")))
-    return c.select(*FD.REPLY_KEY, reason.alias("reason")).select(
-        *FD.REPLY_KEY, F.col("reason").isNull().alias("accepted"), "reason")
+    return with_computed(reply_checks(feed), "reason", reason).select(*feed.columns, "elements", "reason")
+
+
+def verdicts(judged: DataFrame) -> DataFrame:
+    """``id_employee, fetched_at, accepted, reason`` of judged replies."""
+    return judged.select(*FD.REPLY_KEY, F.col("reason").isNull().alias("accepted"), "reason")
+
+
+def validate_replies(feed: DataFrame) -> DataFrame:
+    """Every distinct reply with ``accepted`` and ``reason``, the first rule it breaks."""
+    return verdicts(judged_replies(feed))
 
 
-def split_replies(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted and rejected replies as two outputs (rejected ones carry the reason)."""
-    v = validate_replies(feed)
-    replies = distinct_replies(feed)
-    accepted = replies.join(v.where("accepted").select(*FD.REPLY_KEY), FD.REPLY_KEY, "left_semi")
-    rejected = replies.join(v.where(~F.col("accepted")).select(*FD.REPLY_KEY, "reason"), FD.REPLY_KEY, "inner")
-    return accepted, rejected
+def rejected_replies(judged: DataFrame) -> DataFrame:
+    """The replies that break a rule, as they came, with the reason."""
+    return judged.where(F.col("reason").isNotNull()).drop("elements")
 
 
 def check_not_null(feed: DataFrame) -> DataFrame:

@@ -120,23 +120,6 @@ ENVELOPE = T.StructType([
     ])),
 ])
 
-# One element of a feed reply, typed: a field whose JSON token has another
-# type parses to null.
-FEED_ELEMENT_TYPED = T.StructType([
-    T.StructField("id_employee", T.LongType()),
-    T.StructField("id_sport", T.IntegerType()),
-    T.StructField("distance", T.DoubleType()),
-    T.StructField("start_date", T.StringType()),
-    T.StructField("end_date", T.StringType()),
-    T.StructField("comment", T.StringType()),
-])
-
-# The same element with the checked fields as raw text, to tell a missing
-# value from one of the wrong JSON type.
-FEED_ELEMENT_RAW = T.StructType([
-    T.StructField("id_sport", T.StringType()),
-])
-
 DIMENSION = T.StructType([
     T.StructField("id", T.IntegerType()),
     T.StructField("name", T.StringType()),

@@ -1,9 +1,8 @@
 """Activity feed replies: one JSON array per employee and fetch, made into rows.
 
-Bodies are parsed with declared element schemas. An element field whose JSON
-token has another type (``"7"`` for a sport id) parses to null in the typed
-view, while the raw view still sees a value, so a wrong type can be told from
-a missing value.
+A body is parsed once, into values that keep their JSON types. An element field of
+another type than expected (``"7"`` for a sport id) reads as null, and its type
+tells it from a missing value.
 """
 
 from __future__ import annotations
@@ -13,11 +12,9 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from perkflow import schemas
 from perkflow.config import VALID_SPORT_IDS
-from perkflow.functions.strictjson import strict_json
+from perkflow.functions.strictjson import strict_variant
 
 REPLY_KEY = ["id_employee", "fetched_at"]
 
@@ -25,13 +22,26 @@ _TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})\z"
 
 
 def body_elements(body: Column) -> Column:
-    """Element texts of a JSON array body; null when the body is null, not strict JSON, or not an array."""
-    return strict_json(body, T.ArrayType(T.StringType()))
+    """Elements of a JSON array body as variants; null when the body is null, not strict JSON, or not an array."""
+    return F.try_variant_get(strict_variant(body), "$", "array<variant>")
 
 
-def is_json_string(text: Column, field: str) -> Column:
-    """Whether a field of a JSON object is text, and not a number or an object that merely reads as text."""
-    return F.schema_of_variant(F.variant_get(F.try_parse_json(text), f"$.{field}", "variant")) == "STRING"
+def read_element(element: Column) -> Column:
+    """The fields of one element, each null unless it has the expected JSON type.
+
+    ``has_sport`` is true for a sport id of any type. An element that is not an
+    object has no fields.
+    """
+    def field(name: str, json_type: str, kind: str) -> Column:
+        value = F.try_variant_get(element, f"$.{name}", "variant")
+        return F.when(F.schema_of_variant(value).rlike(json_type), F.try_variant_get(element, f"$.{name}", kind)).alias(name)
+
+    sport_type = F.schema_of_variant(F.try_variant_get(element, "$.id_sport", "variant"))
+    return F.struct(
+        field("id_employee", "^BIGINT", "long"), field("id_sport", "^BIGINT", "int"),
+        field("distance", "^(BIGINT|DECIMAL|DOUBLE)", "double"), field("start_date", "^STRING", "string"),
+        field("end_date", "^STRING", "string"), field("comment", "^STRING", "string"),
+        F.coalesce(sport_type != "VOID", F.lit(False)).alias("has_sport"))
 
 
 def parse_feed_time(text: Column) -> Column:
@@ -43,52 +53,30 @@ def parse_feed_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
-def parsed_elements(elements: Column) -> Column:
-    """Each element text parsed once into ``struct<t: typed element, r: raw checked fields>``."""
-    return F.transform(elements, lambda x: F.struct(typed_element(x).alias("t"), raw_element(x).alias("r")))
-
-
-def sport_unexpected_parsed(p: Column, valid_ids=VALID_SPORT_IDS) -> Column:
-    typed, raw = p["t"]["id_sport"], p["r"]["id_sport"]
-    return raw.isNotNull() & (typed.isNull() | ~typed.isin(*valid_ids))
-
-
-def bad_time_parsed(p: Column, field: str) -> Column:
-    value = p["t"][field]
-    return value.isNotNull() & parse_feed_time(value).isNull()
-
-
-def null_time_parsed(p: Column, field: str) -> Column:
-    return p["t"].isNull() | p["t"][field].isNull()
+def parsed_elements(body: Column) -> Column:
+    """The elements of a body, each read once."""
+    return F.transform(body_elements(body), read_element)
 
 
-def typed_element(text: Column) -> Column:
-    return F.from_json(text, schemas.FEED_ELEMENT_TYPED)
+def sport_unexpected(element: Column, valid_ids=VALID_SPORT_IDS) -> Column:
+    return element["has_sport"] & (element["id_sport"].isNull() | ~element["id_sport"].isin(*valid_ids))
 
 
-def raw_element(text: Column) -> Column:
-    return F.from_json(text, schemas.FEED_ELEMENT_RAW)
+def bad_time(element: Column, field: str) -> Column:
+    return element[field].isNotNull() & parse_feed_time(element[field]).isNull()
 
 
-def activity_feed_fetch(feed: DataFrame, keep_raw: bool = False) -> DataFrame:
+def activity_feed_fetch(feed: DataFrame) -> DataFrame:
     """One row per element of each 200 reply whose body is a JSON array; ``pos`` from 0.
 
     Failed replies give no rows here; :func:`perkflow.operators.quality.validate_replies`
     keeps them for the rejection report.
     """
-    ok = feed.where(F.col("http_status") == 200).select(
-        F.col("id_employee").alias("requested_id_employee"), "fetched_at", body_elements(F.col("body")).alias("_els"))
-    el = ok.select("requested_id_employee", "fetched_at", F.posexplode("_els").alias("pos", "_el"))
-    t = typed_element(F.col("_el"))
-    cols = [
-        "requested_id_employee", "fetched_at", F.col("pos").cast("int").alias("pos"),
-        t["id_employee"].alias("el_id_employee"), t["id_sport"].alias("id_sport"), t["distance"].alias("distance"),
-        t["start_date"].alias("start_date"), t["end_date"].alias("end_date"),
-        F.when(is_json_string(F.col("_el"), "comment"), t["comment"]).alias("comment"),
-    ]
-    if keep_raw:
-        cols.append(F.col("_el").alias("element"))
-    return el.select(*cols)
+    elements = (feed.where(F.col("http_status") == 200)
+                .select(F.col("id_employee").alias("requested_id_employee"), "fetched_at",
+                        F.posexplode(parsed_elements(F.col("body"))).alias("pos", "_el")))
+    return elements.select("requested_id_employee", "fetched_at", "pos", F.col("_el.id_employee").alias("el_id_employee"),
+                           *[F.col(f"_el.{f}").alias(f) for f in ("id_sport", "distance", "start_date", "end_date", "comment")])
 
 
 def conform_types(elements: DataFrame) -> DataFrame:

@@ -33,8 +33,11 @@ def ingest_batch(stored: DataFrame, employees: DataFrame, sports: DataFrame, out
         if earlier is not None:
             known = known.unionByName(earlier.select(*ACTIVITY_COLUMNS))
         res = ingest_activities(batch, known, employees, sports)
-        lake.append_batch(res.rows.select(*ACTIVITY_COLUMNS), out_path, batch_id)
-        lake.append_batch(res.rejected, quarantine_path, batch_id)
+        try:
+            lake.append_batch(res.rows.select(*ACTIVITY_COLUMNS), out_path, batch_id)
+            lake.append_batch(res.rejected, quarantine_path, batch_id)
+        finally:
+            res.release()
     return run
 
 

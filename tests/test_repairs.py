@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perkflow import jobs
 from perkflow.config import NotifyPolicy
 from perkflow.functions.strictjson import is_json
-from perkflow.operators import cdc
+from perkflow.operators import cdc, quality
 from perkflow.plans import ingest
 from perkflow.session import run_folder
 from perkflow.sources import feed, lake
@@ -18,18 +18,19 @@ from perkflow.streaming.notifier import INTERRUPTED, notify_batch
 
 
 def test_bodies_must_be_one_strict_json_array(spark):
-    bodies = ['[{"a":1},{"a":2}]', "[]", "[{'a':1}]", "[1] x", "[1][2]", "[1],[2]", "[1", "{}", "null", "", None]
+    bodies = ['[{"a":1},{"a":2}]', "[]", "[{'a':1}]", "[1] x", "[1][2]", "[1],[2]", "[1]]", "[1]] x", '[1],"end":1} x', "[NaN]", "[1", "{}", "null", "", None]
     rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
-    got = dict(rows.select("i", feed.body_elements(F.col("body"))).collect())
-    assert [got[i] for i in range(len(bodies))] == [['{"a":1}', '{"a":2}'], []] + [None] * 9
+    got = dict(rows.select("i", F.transform(feed.body_elements(F.col("body")), lambda e: F.to_json(e))).collect())
+    assert [got[i] for i in range(len(bodies))] == [['{"a":1}', '{"a":2}'], []] + [None] * 13
 
 
 def test_message_kinds(spark):
-    values = [b"[]", b"5", b'{"payload":null}', b"{'payload':{}}", b'{"payload":{"op":"c"}}', b'{"payload":{"op":"c"}} x', None]
+    values = [b"[]", b"5", b'{"payload":null}', b"{'payload':{}}", b'{"payload":{"op":"c"}}', b'{"payload":{"op":"c"}} x', None, b'{"payload":{"op":"c"}}}',
+              b'{"payload":{"op":"c"}}]']
     rows = spark.createDataFrame([(0, i, None, None, bytearray(v) if v else None) for i, v in enumerate(values)],
                                  "msg_partition int, msg_offset long, arrived_at timestamp_ntz, msg_key string, value binary")
     kinds = [r.kind for r in cdc.message_kind(rows).orderBy("msg_offset").collect()]
-    assert kinds == ["no_payload", "no_payload", "no_payload", "invalid", "c", "invalid", "tombstone"]
+    assert kinds == ["no_payload", "no_payload", "no_payload", "invalid", "c", "invalid", "tombstone", "invalid", "invalid"]
     assert spark.range(1).select(is_json(F.lit('"text"'))).first()[0]
 
 
@@ -40,6 +41,19 @@ def test_comments_that_are_not_text_are_null(spark):
     assert [r.comment for r in feed.activity_feed_fetch(rows).orderBy("pos").collect()] == [None, "5", None]
 
 
+def test_fields_of_another_type_are_null(spark):
+    good = {"id_employee": 1, "id_sport": 2, "distance": 5, "start_date": "2025-01-01 08:00:00", "end_date": "2025-01-01T09:00:00"}
+    elements = [good, json.dumps(good), good | {"distance": "NaN", "start_date": 5}, good | {"id_sport": "7", "end_date": {}}, [good]]
+    rows = spark.createDataFrame([(i, 200, json.dumps([e])) for i, e in enumerate(elements)],
+                                 "id_employee long, http_status int, body string").withColumn(
+        "fetched_at", F.lit("2025-01-01 03:00:00").cast("timestamp_ntz"))
+    start, end = good["start_date"], good["end_date"]
+    got = feed.activity_feed_fetch(rows).orderBy("requested_id_employee").collect()
+    assert [tuple(r)[3:8] for r in got] == [(1, 2, 5.0, start, end), (None,) * 5, (1, 2, None, None, end), (1, None, 5.0, start, None), (None,) * 5]
+    verdicts = quality.validate_replies(rows).orderBy("id_employee").collect()
+    assert [r["reason"] for r in verdicts] == [None, "date", "date", "sport", "date"]
+
+
 def test_time_texts_end_with_the_time(spark):
     rows = spark.createDataFrame([("2025-01-01 08:00:00",), ("2025-01-01 08:00:00\n",)], "t string")
     assert [r[0] is None for r in rows.select(feed.parse_feed_time(F.col("t"))).collect()] == [False, True]
