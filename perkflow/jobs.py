@@ -689,3 +689,13 @@ def policy_what_if(spark: SparkSession, tables_dir: str) -> DataFrame:
     policy = BenefitsPolicy(as_of=AS_OF)
     return report(B.benefit_inputs(norm.employees, norm.dimensions["movement_means"], t.activities, t.geocodes, t.routes,
                                    policy, addresses=t.hr_sheet), policy)
+
+
+def payroll_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extra leave days decided wrongly at the payroll dates from February 2024 to January 2025."""
+    from datetime import date
+
+    from perkflow.plans.payroll import payroll_corrections as report
+    _, norm = _stored_hr(spark, tables_dir)
+    dates = [date(2024, month, 1) for month in range(2, 13)] + [AS_OF.date()]
+    return report(norm.employees, _decoded(spark, tables_dir), dates)

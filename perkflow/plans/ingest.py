@@ -121,6 +121,8 @@ def discarded_replies(firsts: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(firsts.sparkSession)
     reply = F.struct(*REPLY)
     bad = firsts.where("violation is not null").select(reply.alias("reply"), "activity", "violation").checkpoint()
+    if bad.isEmpty():
+        return bad.select("reply.*", "violation")
     open_replies = bad.select("reply").distinct()
     # Where the activities in question occur, and which of those replies load in any case.
     seen = firsts.select(reply.alias("reply"), "activity").join(bad.select("activity").distinct(), "activity", "left_semi")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from perkflow.operators import cdc
 from perkflow.sources import lake
+from perkflow.sources import lake
 from perkflow.streaming.sinks import idempotent_append, run_available, writer_name
 
 LAKE_COLUMNS = ["id", "id_employee", "name", "distance", "start_date", "end_date", "comment"]
@@ -36,6 +37,17 @@ def activities_to_lake(changes_stream: DataFrame, sports: DataFrame, lake_path:
     run_available(lake_rows(changes_stream, sports), idempotent_append(lake_path, writer=writer_name(checkpoint)), checkpoint, timeout_seconds)
 
 
+def named_append(sports_path: str, lake_path: str, writer: str):
+    """A ``foreachBatch`` function that names the sports of each batch by the stored table as it is then.
+
+    Sports that are added while the stream runs are known from the next batch on; rows written before keep what they have.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = lake_rows(batch, lake.read(batch.sparkSession, sports_path))
+        lake.append_batch(rows, lake_path, batch_id, writer=writer)
+    return write
+
+
 def checkpointed_append(stream: DataFrame, path: str, checkpoint: str, timeout_seconds: float | None = None) -> None:
     """Append a stream unchanged to ``path`` in micro-batches, once per batch id."""
     run_available(stream, idempotent_append(path, writer=writer_name(checkpoint)), checkpoint, timeout_seconds)
