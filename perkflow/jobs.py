@@ -575,18 +575,20 @@ def quiet_period_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lake_stream_with_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lake stream with a benefits refresh per quiet period; returns the benefits after the last refresh."""
-    from perkflow.sources import lake
+    from datetime import timedelta
+
     from perkflow.session import run_folder
-    from perkflow.streaming.refresh import lake_stream_with_refresh as run
+    from perkflow.sources import lake
+    from perkflow.sources.tables import table_path
+    from perkflow.streaming import refresh as R
     root = run_folder(spark, "lake-refresh")
-    _, norm = _stored_hr(spark, tables_dir)
-    benefits_path = f"{root}/lake/benefits"
-
-    def refresh() -> None:
-        lake.overwrite(benefits_frame(spark, tables_dir), benefits_path)
-
-    run(_changes_stream(spark, tables_dir), norm.dimensions["sports"], f"{root}/lake/activities",
-        f"{root}/checkpoints/lake", refresh)
+    t, norm = _stored_hr(spark, tables_dir)
+    benefits_path = f"{root}/benefits"
+    inputs = [table_path(tables_dir, name) for name in ("hr_sheet", "sport_sheet", "activities", "geocodes", "routes")]
+    refresh = R.when_changed(spark, inputs, lambda: lake.overwrite(benefits_frame(spark, tables_dir), benefits_path))
+    last = t.activity_changes.agg(F.max("arrived_at")).first()[0]
+    R.lake_stream_with_refresh(_changes_stream(spark, tables_dir), norm.dimensions["sports"], root, f"{root}/checkpoints",
+                               refresh, now=(last or AS_OF) + timedelta(minutes=2))
     return lake.read(spark, benefits_path)
 
 

@@ -68,16 +68,18 @@ def overwrite(rows: DataFrame, path: str, fmt: str = "parquet") -> str:
     return target
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int, fmt: str = "parquet", writer: str | None = None) -> None:
-    """Write one micro-batch as its own folder; writing the same batch id again replaces it.
+def append_batch(rows: DataFrame, path: str, batch_id: int, fmt: str = "parquet", writer: str | None = None) -> str:
+    """Write one micro-batch as its own folder, which is returned; writing the same batch id again replaces it.
 
     Batch ids count from 0 in every stream, so streams that share a folder need
     a ``writer`` name each. Batches are added to the table's newest version.
     """
     batch = f"{writer}-{int(batch_id)}" if writer else int(batch_id)
     current = current_path(rows.sparkSession, path).rstrip("/")
-    rows.write.format(fmt).mode("overwrite").save(f"{current}/{BATCH_COLUMN}={batch}")
+    folder = f"{current}/{BATCH_COLUMN}={batch}"
+    rows.write.format(fmt).mode("overwrite").save(folder)
     _refresh_names(path)
+    return folder
 
 
 def read(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -32,8 +32,8 @@ def append_batch(sports: DataFrame, root: str, writer: str, quiet_seconds: int =
     def write(batch: DataFrame, batch_id: int) -> None:
         lake.append_batch(lake_rows(batch, sports), f"{root}/activities", batch_id, writer=writer)
         messages = cdc.cdc_decode(batch).withColumn("n_lake_rows", F.col("after").isNotNull().cast("long"))
-        lake.append_batch(BU.arrival_buckets(messages, quiet_seconds=quiet_seconds, sums=["n_lake_rows"]),
-                          f"{root}/arrivals", batch_id, writer=writer)
+        arrivals = BU.arrival_buckets(messages, quiet_seconds=quiet_seconds, sums=["n_lake_rows"])
+        lake.append_batch(arrivals.withColumn("topic", F.lit("activities")), f"{root}/arrivals", batch_id, writer=writer)
     return write
 
 

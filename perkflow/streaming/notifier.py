@@ -20,13 +20,15 @@ from perkflow.config import NotifyPolicy
 from perkflow.operators import cdc
 from perkflow.plans import notifications as N
 from perkflow.sources import lake
-from perkflow.streaming.sinks import run_available
+from perkflow.streaming.sinks import run_available, writer_name
 
 INTERRUPTED = "interrupted: may have been posted"
 
 
 def notify_batch(employees: DataFrame, sports: DataFrame, outbox_path: str, rejects_path: str,
-                 post: Callable[[str, str, str], str], policy: NotifyPolicy, texts_path: str | None = None):
+                 post: Callable[[str, str, str], str], policy: NotifyPolicy, texts_path: str | None = None,
+                 writer: str | None = None):
+    """A ``foreachBatch`` function; streams that share an outbox need a ``writer`` name each."""
     started_path = f"{outbox_path.rstrip('/')}_started"
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -42,10 +44,9 @@ def notify_batch(employees: DataFrame, sports: DataFrame, outbox_path: str, reje
     def _notify(spark, decoded: DataFrame, batch_id: int) -> None:
         texts, rejects = N.activity_notifications(decoded, employees, sports, policy)
         if not rejects.isEmpty():
-            lake.append_batch(rejects, rejects_path, batch_id)
+            lake.append_batch(rejects, rejects_path, batch_id, writer=writer)
         if texts_path:
-            lake.append_batch(texts, texts_path, batch_id)
-            texts = lake.read(spark, f"{texts_path}/{lake.BATCH_COLUMN}={int(batch_id)}")
+            texts = lake.read(spark, lake.append_batch(texts, texts_path, batch_id, writer=writer))
         pending = N.outbox(texts, policy)
         if lake.exists(spark, outbox_path):
             sent = lake.read(spark, outbox_path).select(*cdc.MSG_KEY)
@@ -62,7 +63,7 @@ def notify_batch(employees: DataFrame, sports: DataFrame, outbox_path: str, reje
         try:
             pending.select(*cdc.MSG_KEY).write.mode("append").parquet(started_path)
             outcome = N.post_messages(pending, post).unionByName(interrupted.withColumn("status", F.lit(INTERRUPTED)))
-            lake.append_batch(outcome, outbox_path, batch_id)
+            lake.append_batch(outcome, outbox_path, batch_id, writer=writer)
         finally:
             pending.unpersist()
     return run
@@ -73,5 +74,5 @@ def run_notifier(changes_stream: DataFrame, employees: DataFrame, sports: DataFr
                  policy: NotifyPolicy = NotifyPolicy(), timeout_seconds: float | None = None,
                  texts_path: str | None = None) -> None:
     """Run the notifier over every available message; texts are also kept under ``texts_path`` if given."""
-    run_available(changes_stream, notify_batch(employees, sports, outbox_path, rejects_path, post, policy, texts_path),
-                  checkpoint, timeout_seconds)
+    run_available(changes_stream, notify_batch(employees, sports, outbox_path, rejects_path, post, policy, texts_path,
+                                               writer_name(checkpoint)), checkpoint, timeout_seconds)

@@ -1,129 +1,113 @@
-"""Lake stream that recomputes benefits once change messages have been quiet for a while.
-
-Two clocks are supported. ``arrival`` replays the topic by its broker
-arrival times: after each micro-batch is written, bursts closed within it
-(a later arrival more than ``quiet_seconds`` after their last message) are
-found with :mod:`perkflow.operators.bursts`, and the stream's end closes the
-last one. ``processing`` watches wall-clock time on the driver while the
-query runs. Either way a refresh runs after the writes of the bursts it
-covers and refreshes never overlap. Bursts closed by the same micro-batch see
-the same written data, so one recompute serves all of them; each burst is
-still logged with the refresh that covered it.
+"""Lake stream that refreshes the benefits once change messages have been quiet for a while.
+
+Two streams work one behind the other. The first appends the rows of each
+micro-batch to the lake and then a summary of its arrivals per minute. The second
+reads these summaries, so it never sees a message whose rows are not in the lake
+yet, and joins them into session windows. The watermark is its timer: a burst ends
+when an arrival, or the clock, is more than the quiet period past its last message.
+The burst that is still open lies in the state of the stream and survives a restart.
+
+Every ended burst starts one refresh, one at a time and in order, and is logged.
+A refresh that was cut off runs again, and its burst is logged once.
 """
 
 from __future__ import annotations
 
-import threading
-import time
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from perkflow.operators import bursts as BU
+from perkflow.functions.calendar import ntz_literal
+from perkflow.functions.timefmt import micros_to_wall_clock, wall_clock_to_micros
 from perkflow.sources import lake
-from perkflow.streaming.lake_stream import lake_rows
-
-
-@dataclass
-class RefreshLog:
-    """Bursts seen and refreshes run, in order."""
-
-    bursts: list = field(default_factory=list)      # (burst_start_us, last_us, n_messages, refresh_no)
-    refreshes: int = 0
-    open_burst: list | None = None                  # [start_us, last_us, n] of the burst still running
-
-
-class QuietPeriodRefresher:
-    """Runs ``refresh`` one at a time when a burst of arrivals has ended."""
-
-    def __init__(self, refresh: Callable[[], None], quiet_seconds: int = 60):
-        self.refresh = refresh
-        self.quiet_us = quiet_seconds * 1000000
-        self.quiet_seconds = quiet_seconds
-        self.log = RefreshLog()
-        self._lock = threading.Lock()
-
-    def _run_refresh(self, closed: list) -> None:
-        with self._lock:
-            self.refresh()
-            self.log.refreshes += 1
-            for b in closed:
-                self.log.bursts.append((*b, self.log.refreshes))
-
-    def on_batch(self, batch: DataFrame) -> None:
-        """Fold a written micro-batch's arrivals into the burst state; refresh for closed bursts."""
-        rows = (BU.bursts_from_buckets(BU.arrival_buckets(batch, "arrived_at", self.quiet_seconds),
-                                       self.quiet_seconds)
-                .orderBy("burst_start_us").collect())
-        spans = [[r["burst_start_us"], r["last_us"], r["n_messages"]] for r in rows]
-        if not spans:
-            return
-        closed = []
-        cur = self.log.open_burst
-        for s in spans:
-            if cur is not None and s[0] - cur[1] <= self.quiet_us:
-                cur = [cur[0], max(cur[1], s[1]), cur[2] + s[2]]
-            else:
-                if cur is not None:
-                    closed.append(tuple(cur))
-                cur = s
-        self.log.open_burst = cur
-        if closed:
-            self._run_refresh(closed)
-
-    def on_end(self) -> None:
-        """The stream went quiet for good: close the running burst, or refresh once after an idle start."""
-        if self.log.open_burst is not None:
-            closed = [tuple(self.log.open_burst)]
-            self.log.open_burst = None
-            self._run_refresh(closed)
-        elif self.log.refreshes == 0:
-            self._run_refresh([])
-
-
-def lake_stream_with_refresh(changes_stream: DataFrame, sports: DataFrame, lake_path: str, checkpoint: str,
-                             refresh: Callable[[], None], quiet_seconds: int = 60, clock: str = "arrival",
-                             poll_seconds: float = 1.0, max_seconds: float | None = None) -> QuietPeriodRefresher:
-    """Append change messages to the lake and refresh benefits after each quiet period."""
-    refresher = QuietPeriodRefresher(refresh, quiet_seconds)
-    last_batch = {"at": None, "pending": False}
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        rows = lake_rows(batch, sports)
-        if not rows.isEmpty():
-            lake.append_batch(rows, lake_path, batch_id)
-        if clock == "arrival":
-            refresher.on_batch(batch.select("arrived_at"))
-        else:
-            last_batch["at"], last_batch["pending"] = time.monotonic(), True
-
-    writer = changes_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    if clock == "arrival":
-        q = writer.trigger(availableNow=True).start()
-        q.awaitTermination()
-        if q.exception():
-            raise q.exception()
-        refresher.on_end()
-        return refresher
-
-    q = writer.trigger(processingTime=f"{max(1, int(poll_seconds))} seconds").start()
-    started = time.monotonic()
-    idle_refreshed = False
-    try:
-        while q.isActive:
-            q.awaitTermination(poll_seconds)
-            now = time.monotonic()
-            if last_batch["pending"] and now - last_batch["at"] >= quiet_seconds:
-                last_batch["pending"] = False
-                refresher._run_refresh([])
-            elif not idle_refreshed and last_batch["at"] is None and now - started >= quiet_seconds:
-                idle_refreshed = True
-                refresher._run_refresh([])
-            if max_seconds is not None and now - started >= max_seconds:
-                break
-    finally:
-        q.stop()
-    return refresher
+from perkflow.streaming.burst_log import append_batch
+from perkflow.streaming.sinks import run_available, writer_name
+
+ARRIVALS = "topic string, first_us long, last_us long, n long"
+REFRESHES = "burst_start timestamp_ntz, burst_end timestamp_ntz, n_messages long"
+
+
+def ended_bursts(arrivals: DataFrame, quiet_seconds: int = 60) -> DataFrame:
+    """A stream of ``topic, first_us, last_us, n_messages`` per burst, each once it has ended.
+
+    A summary without messages only tells the time: its window is empty and belongs to no burst.
+    """
+    length = F.when(F.col("n") > 0, F.col("last_us") - F.col("first_us") + quiet_seconds * 1_000_000).otherwise(0)
+    window = F.session_window("at", F.concat(length.cast("string"), F.lit(" microseconds")))
+    return (arrivals.withColumn("at", F.timestamp_micros("first_us")).withWatermark("at", "0 seconds")
+            .groupBy("topic", window.alias("burst"))
+            .agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"), F.sum("n").alias("n_messages"))
+            .drop("burst"))
+
+
+def refresh_each(refresh: Callable[[], None], log_path: str, writer: str, quiet_seconds: int = 60):
+    """A ``foreachBatch`` function that runs ``refresh`` once for every burst of the batch and logs them."""
+    def run(bursts: DataFrame, batch_id: int) -> None:
+        ended = bursts.persist()
+        try:
+            n_ended = ended.count()
+            for _ in range(n_ended):
+                refresh()
+            if n_ended:
+                end = F.col("last_us") + quiet_seconds * 1_000_000
+                lake.append_batch(ended.select(micros_to_wall_clock(F.col("first_us")).alias("burst_start"),
+                                               micros_to_wall_clock(end).alias("burst_end"), "n_messages"),
+                                  log_path, batch_id, writer=writer)
+        finally:
+            ended.unpersist()
+    return run
+
+
+def refreshes(spark: SparkSession, root: str) -> DataFrame:
+    """The log: one row for each refresh, with the burst that it followed (none for one after an idle start)."""
+    path = f"{root}/refreshes"
+    if not lake.exists(spark, path):
+        return spark.createDataFrame([], REFRESHES)
+    return lake.read(spark, path)
+
+
+def lake_stream_with_refresh(changes_stream: DataFrame, sports: DataFrame, root: str, checkpoint: str,
+                             refresh: Callable[[], None], now: datetime | None = None, quiet_seconds: int = 60) -> None:
+    """Append all available messages to ``{root}/activities`` and refresh after each burst that has ended.
+
+    ``now`` is the broker's clock: it ends a burst that no later message has ended, and if
+    nothing has ever arrived by then, one refresh runs all the same. Call this at
+    intervals to follow a live topic; each call goes on where the last one stopped.
+    """
+    spark = changes_stream.sparkSession
+    arrivals, writer = f"{root}/arrivals", writer_name(checkpoint)
+    run_available(changes_stream, append_batch(sports, root, writer, quiet_seconds), f"{checkpoint}/lake")
+    if now is not None:
+        time = wall_clock_to_micros(ntz_literal(now))
+        clock = spark.range(1).select(F.lit("activities").alias("topic"), time.alias("first_us"), time.alias("last_us"),
+                                      F.lit(0).cast("long").alias("n"))
+        lake.append_batch(clock, arrivals, int(now.timestamp()), writer=f"{writer}-clock")
+    if not lake.exists(spark, arrivals):
+        return
+    summaries = spark.readStream.schema(ARRIVALS).parquet(arrivals)
+    run_available(ended_bursts(summaries, quiet_seconds), refresh_each(refresh, f"{root}/refreshes", writer, quiet_seconds),
+                  f"{checkpoint}/bursts")
+    if now is not None and refreshes(spark, root).isEmpty() and lake.read(spark, arrivals).where("n > 0").isEmpty():
+        refresh()
+        lake.append_batch(spark.createDataFrame([(None, None, 0)], REFRESHES), f"{root}/refreshes", 0, writer=f"{writer}-start")
+
+
+def when_changed(spark: SparkSession, inputs: list[str], recompute: Callable[[], None]) -> Callable[[], None]:
+    """A refresh that leaves the last result in place while none of its ``inputs`` (files or folders) has changed.
+
+    When a backlog is replayed, thousands of bursts end at once over the same stored tables.
+    """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    paths = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path) for path in inputs]
+    stores = [path.getFileSystem(conf) for path in paths]
+    last: list = [None]
+
+    def refresh() -> None:
+        # A folder's time changes with every file that is added to it or taken away.
+        found = [store.getFileStatus(path).getModificationTime() for store, path in zip(stores, paths)]
+        if found != last[0]:
+            recompute()
+            last[0] = found
+    return refresh

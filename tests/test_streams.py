@@ -62,6 +62,18 @@ def test_feed_stream_equals_batch_ingest(spark, small_dir):
     assert streamed == rows(jobs.ingest_activities(spark, small_dir))
 
 
+def test_two_notifiers_share_an_outbox(spark, small_dir, work):
+    _, norm = jobs._norm(spark, small_dir)
+    changes = Tables(spark, small_dir).activity_changes
+    for name, part in (("a", "msg_partition % 2 = 0"), ("b", "msg_partition % 2 = 1")):
+        changes.where(part).write.parquet(f"{work}/{name}")
+        notifier.run_notifier(change_stream_source(spark, path=f"{work}/{name}"), norm.employees, norm.dimensions["sports"],
+                              f"{work}/outbox", f"{work}/rejects", f"{work}/checkpoint-{name}", texts_path=f"{work}/texts")
+    key = ["msg_partition", "msg_offset"]
+    want = rows(jobs.congratulation_text(spark, small_dir).select(*key))
+    assert rows(lake.read(spark, f"{work}/outbox").select(*key)) == want == rows(lake.read(spark, f"{work}/texts").select(*key))
+
+
 def test_notifier_restart_posts_nothing_twice(spark, small_dir, landed, work):
     _, norm = jobs._norm(spark, small_dir)
     def post(channel, username, text):
