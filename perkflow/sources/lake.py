@@ -114,13 +114,21 @@ def read_table(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
 def publish(spark: SparkSession, name: str, path: str, columns: list[str] | None = None) -> None:
     """Make a lake folder queryable as ``name``, its ``columns`` first and any others after them.
 
-    Every later write of this module to the folder brings the name up to date,
-    so it shows new rows, new columns and replacements without registering again.
+    The name of an appended table stands for a query over the folder, which looks for
+    files and columns anew each time, so it shows every write, whoever made it. The name
+    of a replaced table points to its newest version and follows the writes of this module.
     """
     _published.setdefault(path.rstrip("/"), {})[name] = (spark, columns)
     rows = read(spark, path)
     first = [c for c in columns or () if c in rows.columns]
-    rows.select(*first, *(c for c in rows.columns if c not in first)).createOrReplaceTempView(name)
+    if _versions(spark, path):
+        rows.select(*first, *(c for c in rows.columns if c not in first)).createOrReplaceTempView(name)
+        return
+    hidden = first + [c for c in spark.read.parquet(path).columns if c == BATCH_COLUMN]
+    others = f"* EXCEPT ({', '.join(f'`{c}`' for c in hidden)})" if hidden else "*"
+    shown = ", ".join([*(f"`{c}`" for c in first), others])
+    spark.catalog.dropTempView(name)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` WITH SCHEMA EVOLUTION AS SELECT {shown} FROM parquet.`{path}` WITH (mergeSchema = true)")
 
 
 def _refresh_names(path: str) -> None:

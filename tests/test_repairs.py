@@ -78,6 +78,16 @@ def test_two_streams_share_a_folder_and_names_follow(spark):
     assert spark.table("followed").count() == 7 and "extra" in spark.table("followed").columns
 
 
+def test_names_show_what_others_write(spark):
+    path = f"{run_folder(spark, 'published')}/rows"
+    lake.append_batch(spark.range(3).selectExpr("id AS b", "1 AS a"), path, 0)
+    lake.publish(spark, "seen", path, ["a", "b"])
+    assert spark.table("seen").columns == ["a", "b"]
+    spark.range(4).selectExpr("id AS b", "2 AS a", "'x' AS extra").write.parquet(f"{path}/{lake.BATCH_COLUMN}=other-7")
+    assert spark.table("seen").count() == 7 and spark.table("seen").columns == ["a", "b", "extra"]
+    assert spark.sql("SELECT count(extra) FROM seen").first()[0] == 4
+
+
 def test_streams_read_tables_of_several_files(spark, small_dir):
     folder = run_folder(spark, "table-folder")
     changes = spark.read.parquet(f"{small_dir}/activity_changes.parquet")
