@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perkflow.llm.tables import free_name, with_results
+
 WINDOW = 13
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
@@ -105,13 +107,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 def cut_hit_spans(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   **options) -> DataFrame:
     """``docs`` with every hit word removed from its text, together with the separators that follow it."""
+    found = free_name(docs)
     hits = (benchmark_hits(docs, benchmark, id_col, text_col, **options).where("n_hit > 0")
-            .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans")))
-    pieces = F.regexp_extract_all(F.col(text_col), F.lit(f"[^{_RAW_SEPARATORS}]+[{_RAW_SEPARATORS}]*"), F.lit(0))
-    lead = F.regexp_extract(F.col(text_col), f"^[{_RAW_SEPARATORS}]*", 0)
-    kept = F.filter(pieces, lambda p, i: ~F.exists(
-        F.col("_spans"), lambda s: (i >= s["start"]) & (i < s["start"] + s["length"])))
-    joined = docs.join(hits, docs[id_col].eqNullSafe(hits["_id"]) & (F.xxhash64(docs[text_col]) == hits["_hash"]), "left")
-    return (joined.withColumn(text_col, F.when(F.col("_spans").isNull(), F.col(text_col))
-                              .otherwise(F.concat(lead, F.array_join(kept, ""))))
-            .drop("_id", "_hash", "_spans"))
+            .select(F.struct("doc_id", "text_hash", "spans").alias(found)))
+    pieces = F.regexp_extract_all(docs[text_col], F.lit(f"[^{_RAW_SEPARATORS}]+[{_RAW_SEPARATORS}]*"), F.lit(0))
+    lead = F.regexp_extract(docs[text_col], f"^[{_RAW_SEPARATORS}]*", 0)
+    spans = F.col(found)["spans"]
+    kept = F.filter(pieces, lambda p, i: ~F.exists(spans, lambda s: (i >= s["start"]) & (i < s["start"] + s["length"])))
+    same = docs[id_col].eqNullSafe(hits[found]["doc_id"]) & (F.xxhash64(docs[text_col]) == hits[found]["text_hash"])
+    return with_results(docs, docs.join(hits, same, "left"), {
+        text_col: F.when(spans.isNull(), docs[text_col]).otherwise(F.concat(lead, F.array_join(kept, "")))})

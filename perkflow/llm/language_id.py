@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from perkflow.llm.tables import free_name
+
 FEATURES, MAX_N = 1 << 15, 3
 UNDETERMINED = "und"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -196,5 +198,6 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text
     if not model.languages:
         return docs.where(has_letter(F.col(text_col)))
     least = min(min_lift / max(len(model.languages), 1), 0.9)
-    return (docs.withColumn("_language", language_of(F.col(text_col), model))
-            .where((F.col("_language.lang") != UNDETERMINED) & (F.col("_language.score") >= least)).drop("_language"))
+    found = free_name(docs)
+    return (docs.withColumn(found, language_of(F.col(text_col), model))
+            .where((F.col(found)["lang"] != UNDETERMINED) & (F.col(found)["score"] >= least)).drop(found))

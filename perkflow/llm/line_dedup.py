@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from perkflow.llm.tables import written_table
+from perkflow.llm.tables import free_name, with_results, written_table
 
 KEY = ["high", "low"]
 
@@ -139,12 +139,12 @@ def _kept_lines(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 20,
                         min_docs: int = 3) -> DataFrame:
     """``docs`` with the shared lines cut from their texts, and ``n_dropped_lines`` added."""
-    bitmaps = keep_bitmaps(docs, id_col, text_col, min_chars, min_docs).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("n_dropped").alias("_n"), "bitmap")
-    bitmaps = bitmaps.withColumnRenamed("bitmap", "_bitmap")
-    joined = docs.join(bitmaps, (docs[id_col] == bitmaps["_id"]) & (F.xxhash64(docs[text_col]) == bitmaps["_hash"]), "left")
-    return (joined.withColumn(text_col, _kept_lines(text_col, "_bitmap"))
-            .withColumn("n_dropped_lines", F.coalesce("_n", F.lit(0))).drop("_id", "_hash", "_n", "_bitmap"))
+    found = free_name(docs)
+    bitmaps = keep_bitmaps(docs, id_col, text_col, min_chars, min_docs).select(F.struct("*").alias(found))
+    same = (docs[id_col] == bitmaps[found]["doc_id"]) & (F.xxhash64(docs[text_col]) == bitmaps[found]["text_hash"])
+    return with_results(docs, docs.join(bitmaps, same, "left"), {
+        text_col: _kept_lines(docs[text_col], F.col(found)["bitmap"]),
+        "n_dropped_lines": F.coalesce(F.col(found)["n_dropped"], F.lit(0))})
 
 
 def line_count(text: Column) -> Column:

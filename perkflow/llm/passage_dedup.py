@@ -37,6 +37,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from perkflow.llm.tables import free_name, with_results
+
 WINDOW, TRIPLE = 13, 3
 SLICE_BYTES = 4 << 20
 MOST_STRINGS = 1 << 13  # with one minimiser in one bucket, about
@@ -325,10 +327,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                            buckets: int | None = None, most: int = MOST_STRINGS) -> DataFrame:
     """``docs`` with the repeated words cut, the others joined by single spaces, and ``n_words`` and ``n_removed`` added."""
     below = (1 << 40) - 1
+    found, cut = free_name(docs), free_name(docs, "_cut")
     spans = (repeated_spans(docs, id_col, text_col, window, buckets, most)
-             .groupBy(F.col("doc_id").alias("_id"), F.col("place").bitwiseAND(F.lit(~below)).alias("_tag"))
-             .agg(F.collect_list(F.struct(F.col("place").bitwiseAND(F.lit(below)).alias("start"), "words")).alias("_spans")))
-    joined = docs.join(spans, (docs[id_col].cast("long") == spans["_id"]) & (text_tag(docs[text_col]) == spans["_tag"]), "left")
-    return (joined.withColumn("_kept", _without_spans(F.col(text_col).cast("binary"), "_spans"))
-            .withColumn(text_col, F.col("_kept.text")).withColumn("n_words", F.col("_kept.n_words"))
-            .withColumn("n_removed", F.col("_kept.n_removed")).drop("_id", "_tag", "_spans", "_kept"))
+             .groupBy("doc_id", F.col("place").bitwiseAND(F.lit(~below)).alias("tag"))
+             .agg(F.collect_list(F.struct(F.col("place").bitwiseAND(F.lit(below)).alias("start"), "words")).alias("spans"))
+             .select(F.struct("*").alias(found)))
+    same = (docs[id_col].cast("long") == spans[found]["doc_id"]) & (text_tag(docs[text_col]) == spans[found]["tag"])
+    joined = docs.join(spans, same, "left").withColumn(cut, _without_spans(docs[text_col].cast("binary"), F.col(found)["spans"]))
+    return with_results(docs, joined, {text_col: F.col(cut)["text"], "n_words": F.col(cut)["n_words"], "n_removed": F.col(cut)["n_removed"]})

@@ -15,6 +15,19 @@ def written_table(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def free_name(rows: DataFrame, name: str = "_found") -> str:
+    """``name``, made longer until ``rows`` has no such column."""
+    while name.lower() in (c.lower() for c in rows.columns):
+        name += "_"
+    return name
+
+
+def with_results(docs: DataFrame, joined: DataFrame, results: dict[str, Column]) -> DataFrame:
+    """The columns of ``docs`` in ``joined``, with ``results`` in place of those named alike or after the others."""
+    kept = [results[c].alias(c) if c in results else docs[c] for c in docs.columns]
+    return joined.select(*kept, *(value.alias(c) for c, value in results.items() if c not in docs.columns))
+
+
 def keep_judged(docs: DataFrame, judged: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``docs`` without the rows that ``judged`` (``doc_id, text_hash, kept``) drops.
 
