@@ -1,17 +1,12 @@
 """Address coordinates and office-to-home driving distances from stored provider replies.
 
 Each distinct address is looked up once and each distinct coordinate routed
-once; results are joined back to the employees that share them. The provider
-forms (:func:`geocode_with_provider`, :func:`route_with_provider`) call an
-external service per partition for keys missing from the stored replies.
+once; results are joined back to the employees that share them.
+:mod:`perkflow.plans.lookup_store` asks the services for keys without a stored reply.
 """
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,38 +73,3 @@ def commute_distance(employees: DataFrame, geocodes: DataFrame, routes: DataFram
     return (employees.select("id_employee", "address")
             .join(per_address, "address", "left")
             .select("id_employee", F.col("km").alias("home_office_distance_km")))
-
-
-def chunked_lookup(keys: Iterator[pd.DataFrame], call: Callable[[pd.DataFrame], pd.DataFrame],
-                   chunk_size: int, pause_seconds: float) -> Iterator[pd.DataFrame]:
-    """Call ``call`` on chunks of at most ``chunk_size`` keys; a failed call nulls only its chunk."""
-    for batch in keys:
-        for start in range(0, len(batch), chunk_size):
-            chunk = batch.iloc[start:start + chunk_size].reset_index(drop=True)
-            try:
-                out = call(chunk)
-            except Exception:
-                out = chunk.assign(**{c: None for c in ("lat", "lng", "km") if c not in chunk.columns})
-            yield out
-            if pause_seconds:
-                time.sleep(pause_seconds)
-
-
-def geocode_with_provider(addresses: DataFrame, geocode: Callable[[pd.DataFrame], pd.DataFrame],
-                          chunk_size: int = 25, pause_seconds: float = 0.0) -> DataFrame:
-    """Geocode distinct addresses with an external ``geocode(chunk) -> address, lat, lng`` call.
-
-    Runs on executors, one throttled caller per partition; callers should store
-    the result once (provider calls are not repeatable).
-    """
-    distinct = addresses.select("address").where(F.col("address").isNotNull()).distinct()
-    return distinct.mapInPandas(lambda it: chunked_lookup(it, geocode, chunk_size, pause_seconds),
-                                "address string, lat double, lng double")
-
-
-def route_with_provider(coords: DataFrame, route: Callable[[pd.DataFrame], pd.DataFrame],
-                        chunk_size: int = 25, pause_seconds: float = 0.0) -> DataFrame:
-    """Driving km for distinct ``lat, lng`` with ``route(chunk) -> lat, lng, km``, 25 per call by default."""
-    distinct = coords.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select("lat", "lng").distinct()
-    return distinct.mapInPandas(lambda it: chunked_lookup(it, route, chunk_size, pause_seconds),
-                                "lat double, lng double, km double")
