@@ -340,8 +340,10 @@ def change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events between the replayed table as of mid-2024 and the stored table; envelopes are written too."""
     from perkflow.operators import cdc
     from perkflow.session import run_folder
-    old = cdc.current_activities(_decoded(spark, tables_dir).where(F.col("ts_ms") < CHANGE_FEED_CUTOFF_MS))
     folder = run_folder(spark, "change-feed")
+    old = cdc.current_activities(_decoded(spark, tables_dir).where(F.col("ts_ms") < CHANGE_FEED_CUTOFF_MS))
+    old.write.parquet(f"{folder}/old")
+    old = spark.read.schema(old.schema).parquet(f"{folder}/old")
     cdc.change_feed(old, Tables(spark, tables_dir).activities).write.parquet(f"{folder}/events")
     events = spark.read.parquet(f"{folder}/events")
     cdc.to_envelope(events, F.lit(CHANGE_FEED_CUTOFF_MS)).write.parquet(f"{folder}/messages")
@@ -701,3 +703,21 @@ def payroll_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, norm = _stored_hr(spark, tables_dir)
     dates = [date(2024, month, 1) for month in range(2, 13)] + [AS_OF.date()]
     return report(norm.employees, _decoded(spark, tables_dir), dates)
+
+
+def live_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing-year activities of every employee, counted from the change topic as it arrives."""
+    from perkflow.session import run_folder
+    from perkflow.streaming.activity_counts import follow_activity_counts, trailing_year_counts
+    _, norm = _stored_hr(spark, tables_dir)
+    root = run_folder(spark, "activity-counts")
+    follow_activity_counts(_changes_stream(spark, tables_dir), f"{root}/counts", f"{root}/checkpoint")
+    return trailing_year_counts(norm.employees, f"{root}/counts", AS_OF.date())
+
+
+def merge_commute_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees whose commute mode was only a second spelling of another, with their benefits before and after."""
+    from perkflow.plans.commute_modes import merge_commute_spellings as run
+    from perkflow.session import run_folder
+    t, norm = _stored_hr(spark, tables_dir)
+    return run(norm.employees, norm.dimensions["movement_means"], t.geocodes, t.routes, run_folder(spark, "commute-modes"))

@@ -90,15 +90,42 @@ def current_activities(decoded: DataFrame) -> DataFrame:
     return last.select(*image_to_activity(F.col("after")))
 
 
-def change_feed(old: DataFrame, new: DataFrame) -> DataFrame:
+def changed_ranges(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ranges of ids whose rows (``range, image``) are not the same in both tables.
+
+    Both tables are summed into one digest per range, the old one with the opposite
+    sign. Equal rows cancel out, so a range whose rows are equal ends at zero.
+    """
+    low = F.lit(0xFFFFFFFF).cast("long")
+    hashes = [F.xxhash64("image"), F.xxhash64(F.lit(1), "image")]
+    halves = [half for h in hashes for half in (h.bitwiseAND(low), F.shiftright(h, 32))]
+    names = [f"h{i}" for i in range(len(halves))]
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select("range", F.lit(sign).cast("long").alias("rows"), *[(h * sign).alias(n) for h, n in zip(halves, names)])
+
+    digests = signed(old, -1).unionByName(signed(new, 1)).groupBy("range").agg(*[F.sum(c).alias(c) for c in ["rows", *names]])
+    return digests.where(" or ".join(f"{c} <> 0" for c in ["rows", *names])).select("range")
+
+
+def change_feed(old: DataFrame, new: DataFrame, ids_per_range: int = 256) -> DataFrame:
     """Change events between two activity snapshots keyed by ``id``: ``id, op, before, after``.
 
     ``c`` only in new, ``d`` only in old, ``u`` when any column differs (null equals null).
+    Digests of ``ids_per_range`` neighbouring ids are compared first, so rows are only
+    moved and joined where something has changed. Both snapshots are read twice and should be stored.
     """
-    o = old.select(F.col("id").alias("_oid"), activity_to_image(old).alias("before"))
-    n = new.select(F.col("id").alias("_nid"), activity_to_image(new).alias("after"))
+    def images(rows: DataFrame) -> DataFrame:
+        # Rows without an id share a range of their own.
+        group = F.coalesce(F.floor(F.col("id") / ids_per_range), F.lit(-(2 ** 62)))
+        return rows.select(F.col("id").cast("bigint").alias("id"), group.alias("range"), activity_to_image(rows).alias("image"))
+
+    o, n = images(old), images(new)
+    changed = changed_ranges(o, n)
+    o = o.join(changed, "range", "left_semi").select(F.col("id").alias("_oid"), F.col("image").alias("before"))
+    n = n.join(changed, "range", "left_semi").select(F.col("id").alias("_nid"), F.col("image").alias("after"))
     j = o.join(n, o["_oid"] == n["_nid"], "full_outer")
-    op = (F.when(F.col("_oid").isNull(), F.lit("c")).when(F.col("_nid").isNull(), F.lit("d"))
+    op = (F.when(F.col("before").isNull(), F.lit("c")).when(F.col("after").isNull(), F.lit("d"))
           .when(~F.col("before").eqNullSafe(F.col("after")), F.lit("u")))
     return (j.select(F.coalesce("_nid", "_oid").alias("id"), op.alias("op"), "before", "after")
             .where(F.col("op").isNotNull()))

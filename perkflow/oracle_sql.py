@@ -96,6 +96,28 @@ decoded AS (
   FROM msgs
 )"""
 
+# The current activities, replayed from the change messages.
+CURRENT_CTE = DECODED_CTE + """,
+ev AS (
+  SELECT msg_partition, msg_offset, json_extract_string(p, '$.op') AS op,
+         CAST(json_extract(p, '$.ts_ms') AS BIGINT) AS ts_ms,
+         COALESCE(CAST(json_extract(p, '$.after.id') AS BIGINT), CAST(json_extract(p, '$.before.id') AS BIGINT)) AS id,
+         json_extract(p, '$.after') AS a
+  FROM decoded WHERE p IS NOT NULL AND json_extract_string(p, '$.op') IN ('r', 'c', 'u', 'd')
+),
+last AS (
+  SELECT * FROM ev WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts_ms DESC, msg_partition DESC, msg_offset DESC) = 1
+),
+live AS (
+  SELECT id, CAST(json_extract(a, '$.id_employee') AS BIGINT) AS id_employee,
+         CAST(json_extract(a, '$.id_sport') AS INT) AS id_sport, CAST(json_extract(a, '$.distance') AS DOUBLE) AS distance,
+         make_timestamp(CAST(json_extract(a, '$.start_date') AS BIGINT)) AS start_date,
+         make_timestamp(CAST(json_extract(a, '$.end_date') AS BIGINT)) AS end_date,
+         json_extract_string(a, '$.comment') AS comment
+  FROM last WHERE op <> 'd'
+)"""
+
 # Distinct 200 replies whose body is a JSON array, and their elements.
 FEED_ELEMENTS_CTE = """
 r AS (SELECT DISTINCT ON (id_employee, fetched_at) * FROM feed_responses),
@@ -227,22 +249,10 @@ FROM decoded GROUP BY 1, 2""",
     "cdc_live_rows": "WITH " + DECODED_CTE + """
 SELECT msg_partition, msg_offset, json_extract_string(p, '$.op') AS op, CAST(json_extract(p, '$.ts_ms') AS BIGINT) AS ts_ms
 FROM decoded WHERE p IS NOT NULL AND json_type(json_extract(p, '$.after')) = 'OBJECT'""",
-    "current_activities": "WITH " + DECODED_CTE + """,
-ev AS (
-  SELECT msg_partition, msg_offset, json_extract_string(p, '$.op') AS op,
-         CAST(json_extract(p, '$.ts_ms') AS BIGINT) AS ts_ms,
-         COALESCE(CAST(json_extract(p, '$.after.id') AS BIGINT), CAST(json_extract(p, '$.before.id') AS BIGINT)) AS id,
-         json_extract(p, '$.after') AS a
-  FROM decoded WHERE p IS NOT NULL AND json_extract_string(p, '$.op') IN ('r', 'c', 'u', 'd')
-),
-last AS (
-  SELECT * FROM ev WHERE id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts_ms DESC, msg_partition DESC, msg_offset DESC) = 1
-)
-SELECT id, CAST(json_extract(a, '$.id_employee') AS BIGINT) AS id_employee,
-       CAST(json_extract(a, '$.id_sport') AS INT) AS id_sport, CAST(json_extract(a, '$.distance') AS DOUBLE) AS distance,
-       make_timestamp(CAST(json_extract(a, '$.start_date') AS BIGINT)) AS start_date,
-       make_timestamp(CAST(json_extract(a, '$.end_date') AS BIGINT)) AS end_date,
-       json_extract_string(a, '$.comment') AS comment
-FROM last WHERE op <> 'd'""",
+    "current_activities": "WITH " + CURRENT_CTE + """
+SELECT * FROM live""",
+    "live_activity_counts": "WITH " + BENEFITS_CTE + "," + CURRENT_CTE + """
+SELECT e.id_employee, count(l.id) AS n_activities
+FROM employees e LEFT JOIN live l ON l.id_employee = e.id_employee AND l.start_date >= TIMESTAMP '2024-01-01 00:00:00'
+GROUP BY e.id_employee""",
 }

@@ -43,9 +43,14 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return _numbered(spark, path, VERSION_PREFIX, f"{BATCH_COLUMN}={REPLACEMENT}/_SUCCESS")
 
 
+def batches(spark: SparkSession, path: str, before: int | None = None) -> list[int]:
+    """Numbers of the complete batches of ``path`` in order; only those below ``before`` if it is given."""
+    return [n for n in _numbered(spark, path, f"{BATCH_COLUMN}=", "_SUCCESS") if before is None or n < before]
+
+
 def last_batch(spark: SparkSession, path: str) -> int:
     """Largest number of a complete batch appended to ``path``, 0 if there is none."""
-    return max([0, *_numbered(spark, path, f"{BATCH_COLUMN}=", "_SUCCESS")])
+    return max([0, *batches(spark, path)])
 
 
 def current_path(spark: SparkSession, path: str) -> str:
