@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perkflow.llm.tables import keep_judged, row_rank
+from perkflow.llm.tables import keep_judged, row_rank, written_table
 
 # A run of white space other than a single space; single spaces need no change.
 _SPACES = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -68,10 +68,16 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     recipes = (texts.withColumn("ambiguous", ambiguous)
                .select("doc_id", "text_hash", F.sha2("text", 256).alias("text_sha256"),
                        F.concat_ws("-", F.transform(content_chunks(F.col("text")), identifier)).alias("recipe")))
-    groups = recipes.groupBy("recipe").agg(F.min(row_rank()).alias("first"), F.count(F.lit(1)).alias("group_size"))
-    return (recipes.join(groups, "recipe")
-            .select("doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", (row_rank() == F.col("first")).alias("kept"),
-                    "text_sha256", "text_hash"))
+    recipes = written_table(recipes, "recipes")
+    # Only texts with copies have a group to look up. The groups are written, so that the join
+    # stands apart from their aggregation and adaptive execution can split a text with many copies.
+    groups = written_table(recipes.groupBy("recipe").agg(F.min(row_rank()).alias("first"), F.count(F.lit(1)).alias("group_size"))
+                           .where("group_size > 1"), "copied-texts")
+    copied = F.col("group_size").isNotNull()
+    return (recipes.join(groups, "recipe", "left")
+            .select("doc_id", F.when(copied, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("keep_id"),
+                    F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
+                    (~copied | (row_rank() == F.col("first"))).alias("kept"), "text_sha256", "text_hash"))
 
 
 def keep_first_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
