@@ -92,9 +92,10 @@ def dropped_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     settled = written_table(ranges.mapInArrow(
         lambda batches: _settle(batches, min_docs),
         f"high long, low long, doc_id {kind}, text_hash long, line int, open boolean"), "line-keys")
-    edges = (settled.where("open").groupBy(*KEY)
-             .agg(F.max("doc_id").alias("last_doc"), F.count_distinct("doc_id").alias("docs"))
-             .where(F.col("docs") >= min_docs))
+    # Written first, so that the join stands apart from the aggregation and a very common line can be split.
+    edges = written_table(settled.where("open").groupBy(*KEY)
+                          .agg(F.max("doc_id").alias("last_doc"), F.count_distinct("doc_id").alias("docs"))
+                          .where(F.col("docs") >= min_docs), "common-lines")
     found = ["doc_id", "text_hash", "line"]
     return (settled.where("not open").select(*found)
             .union(settled.where("open").join(edges, KEY).where("doc_id < last_doc").select(*found)))
