@@ -34,6 +34,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perkflow.llm.tables import written_table
+
 DICTIONARY_FRAME = b"\x5D\x2A\x4D\x18"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SUFFIX = ".warc.zst"
@@ -82,7 +84,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     """
     page, payload = F.col(id_col), F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
     digests = pages.select(page.alias("page"), F.sha1(payload).alias("digest")).where(F.length(payload) >= min_revisit_bytes)
-    holders = digests.groupBy("digest").agg(F.max("page").alias("holder"), F.count(F.lit(1)).alias("pages")).where("pages > 1")
+    # Written first, so that the join stands apart from the aggregation and a payload of very many pages can be split.
+    holders = written_table(digests.groupBy("digest").agg(F.max("page").alias("holder"), F.count(F.lit(1)).alias("pages"))
+                            .where("pages > 1"), "payload-holders")
     # Ids can be null or repeated, so only id and payload together tell which rows are revisits.
     revisits = (digests.join(holders, "digest").where(~F.col("page").eqNullSafe(F.col("holder")))
                 .select(F.col("page").alias("again"), F.col("digest").alias("copied"), "holder").distinct())
