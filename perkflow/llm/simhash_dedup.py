@@ -172,7 +172,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rooted = (prints.join(roots, prints["fingerprint"] == roots["node"], "left")
               .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
     groups = rooted.groupBy("root").agg(F.min("first").alias("kept_row"))
-    return (marked.join(rooted.join(groups, "root").select("fingerprint", "kept_row"), "fingerprint")
+    # Written first, so that the join stands apart from the aggregation and a fingerprint of many documents can be split.
+    judged = written_table(rooted.join(groups, "root").select("fingerprint", "kept_row"), "near-groups")
+    return (marked.join(judged, "fingerprint")
             .select("doc_id", "fingerprint", F.col("kept_row.doc_id").alias("component_id"),
                     (row_rank() == F.col("kept_row")).alias("kept"), "text_hash"))
 
