@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from perkflow.llm import (decontamination, exact_dedup, language_id, line_dedup, passage_dedup, simhash_dedup,
                           source_mixing, suffix_dedup, warc_archive)
+from perkflow.llm.tables import written_table
 from perkflow.session import run_folder
 
 
@@ -28,11 +29,13 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words a weighted mix of all sources takes from each document."""
-    mixed = source_mixing.mix_sources(_table(spark, tables_dir, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken",
-                        F.when(F.col("taken") > 0, source_mixing.position_of(F.col("queue_start") / F.col("demand"), F.col("ramp")))
-                        .alias("first_position"))
+    """How many words a weighted mix of all sources takes from each document, counted in the texts of the mix."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    words = F.least(source_mixing.word_count(F.col("text")), F.col("mix_words"))
+    mix = written_table(source_mixing.mixed_documents(docs, account_col="account")
+                        .select("doc_id", "account", words.alias("words"), "mix_position"), "source-mix")
+    return (mix.groupBy("doc_id", "account").agg(F.sum("words").alias("taken"), F.min("mix_position").alias("first_position"))
+            .select("doc_id", "account.size", "account.source_size", "account.target", "taken", "first_position"))
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

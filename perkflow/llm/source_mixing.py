@@ -25,7 +25,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perkflow.llm.tables import free_name, with_results
 from perkflow.session import ensure_checkpoint_dir
 
 # Start and end weight of the first, second and third source, repeating; the means are 5, 2 and 1.
@@ -73,60 +72,85 @@ def position_of(place: Column, ramp: Column) -> Column:
     return 2 * place / ((1 - ramp) + F.sqrt((1 - ramp) * (1 - ramp) + 4 * ramp * place))
 
 
-def mix_sources(docs: DataFrame, curriculum=CURRICULUM, max_repeats: int = 3, id_col: str = "doc_id",
-                text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """Per document: ``doc_id, text_hash, size, source_size, target, taken, queue_start, demand, ramp``.
+def described(id_col: str, text_col: str, source_col: str) -> list[Column]:
+    """What a queue needs to know of a document: ``doc_id, text_hash, size, key``."""
+    source = F.col(source_col).cast("string")
+    return [F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), word_count(F.col(text_col)).alias("size"),
+            F.struct(source.isNull().alias("absent"), F.coalesce(source, F.lit("")).alias("name")).alias("key")]
 
-    ``taken`` counts the words the mix takes from the document, repeats
-    included; the document at which a source's demand ends is taken in part.
+
+def queued(rows: DataFrame, sized: DataFrame, curriculum=CURRICULUM, max_repeats: int = 3) -> DataFrame:
+    """``rows`` with their place in the queue of their source and the words ``taken`` from each.
+
+    Both tables hold the described columns of all documents; ``rows`` may have more.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    source = F.col(source_col).cast("string")
-    sized = docs.select(
-        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), word_count(F.col(text_col)).alias("size"),
-        F.struct(source.isNull().alias("absent"), F.coalesce(source, F.lit("")).alias("name")).alias("key")).checkpoint()
     buckets = max(1, math.isqrt(sized.count()))
-    sized = (sized.withColumn("shuffled", F.xxhash64("doc_id", "size"))
-             .withColumn("bucket", F.pmod("shuffled", F.lit(buckets))))
+    shuffled = F.xxhash64("doc_id", "size")
+    # Known to be never null: a filter on null buckets would count the words of each text once more.
+    bucket = F.coalesce(F.pmod(shuffled, F.lit(buckets)), F.lit(0))
     earlier = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (sized.groupBy("key", "bucket").agg(F.sum("size").alias("words"))
+    offsets = (sized.groupBy("key", bucket.alias("bucket")).agg(F.sum("size").alias("words"))
                .withColumn("bucket_start", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
                .join(source_targets(sized, curriculum, max_repeats), "key").drop("words"))
-    ahead = (Window.partitionBy("key", "bucket").orderBy("shuffled", "doc_id", "size", "text_hash")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    queued = (sized.withColumn("ahead", F.coalesce(F.sum("size").over(ahead), F.lit(0)))
-              .join(offsets, ["key", "bucket"])
-              .withColumn("queue_start", F.col("bucket_start") + F.col("ahead")))
+    queue = Window.partitionBy("key", "bucket").orderBy("shuffled", "doc_id", "size", "text_hash")
+    ahead = F.sum("size").over(queue.rowsBetween(Window.unboundedPreceding, -1))
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("demand") / F.col("source_size"))).otherwise(0)
     rest = F.col("demand") - F.col("passes") * F.col("source_size") - F.col("queue_start")
-    return (queued.withColumn("passes", passes.cast("bigint"))
-            .select("doc_id", "text_hash", "size", "source_size", "target",
-                    (F.col("passes") * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))).cast("bigint").alias("taken"),
-                    "queue_start", "demand", "ramp"))
+    return (rows.withColumns({"shuffled": shuffled, "bucket": bucket})
+            .withColumns({"ahead": F.coalesce(ahead, F.lit(0)), "number": F.row_number().over(queue)})
+            .join(offsets, ["key", "bucket"])
+            .withColumns({"queue_start": F.col("bucket_start") + F.col("ahead"), "passes": passes.cast("bigint")})
+            .withColumn("taken", (F.col("passes") * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))).cast("bigint")))
+
+
+def mix_sources(docs: DataFrame, curriculum=CURRICULUM, max_repeats: int = 3, id_col: str = "doc_id",
+                text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """Per document: ``doc_id, text_hash, size, source_size, target, taken, queue_start, demand, ramp``.
+
+    ``taken`` counts the words the mix takes from the document, repeats
+    included; the document at which a source's demand ends is taken in part.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    sized = docs.select(*described(id_col, text_col, source_col)).checkpoint()
+    return queued(sized, sized, curriculum, max_repeats).select(
+        "doc_id", "text_hash", "size", "source_size", "target", "taken", "queue_start", "demand", "ramp")
 
 
 def training_order(mixed: DataFrame) -> DataFrame:
-    """One row per time the mix takes a document: ``doc_id, text_hash, repeat, words, position``."""
+    """``mixed`` with a row per time the mix takes a document, and its ``repeat, words, position``.
+
+    A document that is not taken keeps one row, without repeat and position.
+    """
+    times = F.ceil(F.col("taken") / F.col("size")).cast("int")
     start = F.col("repeat") * F.col("source_size") + F.col("queue_start")
-    return (mixed.where("taken > 0")
-            .withColumn("repeat", F.explode(F.sequence(F.lit(0), (F.ceil(F.col("taken") / F.col("size")) - 1).cast("int"))))
-            .select("doc_id", "text_hash", "repeat", F.least("size", F.col("taken") - F.col("repeat") * F.col("size")).alias("words"),
-                    position_of(start / F.col("demand"), F.col("ramp")).alias("position")))
+    words = F.least("size", F.col("taken") - F.col("repeat") * F.col("size"))
+    return (mixed.select("*", F.explode_outer(F.when(F.col("taken") > 0, F.sequence(F.lit(0), times - 1))).alias("repeat"))
+            .withColumns({"words": F.when(F.col("repeat").isNull(), 0).otherwise(words),
+                          "position": F.when(F.col("repeat").isNotNull(), position_of(start / F.col("demand"), F.col("ramp")))}))
 
 
 def mixed_documents(docs: DataFrame, curriculum=CURRICULUM, max_repeats: int = 3, id_col: str = "doc_id",
-                    text_col: str = "text", source_col: str = "source") -> DataFrame:
+                    text_col: str = "text", source_col: str = "source", account_col: str | None = None) -> DataFrame:
     """``docs`` in training order, with ``mix_repeat``, ``mix_words`` and ``mix_position`` added.
 
     A document that the mix takes several times has a row for each; ``mix_words``
-    is how many of its words that row contributes. Rows sharing id and text
-    get the schedule of one of them.
+    is how many of its words that row contributes. ``docs`` is read twice and must
+    give the same rows each time.
+
+    With ``account_col``, documents that the mix leaves out follow at the end with
+    no words, and a struct of that name tells the document's ``size``, the
+    ``source_size`` and ``target`` of its source, and its place in the queue, which
+    no other row shares.
     """
-    found, added = free_name(docs), ("mix_repeat", "mix_words", "mix_position")
-    order = (training_order(mix_sources(docs, curriculum, max_repeats, id_col, text_col, source_col))
-             .groupBy("doc_id", "text_hash", F.col("repeat").alias("mix_repeat"))
-             .agg(F.max("words").alias("mix_words"), F.min("position").alias("mix_position"))
-             .select(F.struct("*").alias(found)))
-    same = docs[id_col].eqNullSafe(order[found]["doc_id"]) & (F.xxhash64(docs[text_col]) == order[found]["text_hash"])
-    return (with_results(docs, docs.join(order, same), {c: F.col(found)[c] for c in added})
-            .orderBy("mix_position", id_col, "mix_repeat"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    about = described(id_col, text_col, source_col)
+    rows = docs.select(F.struct("*").alias("doc"), *about)
+    order = training_order(queued(rows, docs.select(*about).checkpoint(), curriculum, max_repeats))
+    results = {"mix_repeat": F.col("repeat"), "mix_words": F.col("words"), "mix_position": F.col("position")}
+    if account_col:
+        results[account_col] = F.struct("size", "source_size", "target", "key", "bucket", "number")
+    else:
+        order = order.where("taken > 0")
+    return (order.orderBy(F.col("position").asc_nulls_last(), "doc_id", "repeat")
+            .select(*(results.get(c, F.col("doc")[c]).alias(c) for c in docs.columns),
+                    *(value.alias(c) for c, value in results.items() if c not in docs.columns)))

@@ -7,8 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from perkflow.llm import (components, decontamination, exact_dedup, language_id, line_dedup, passage_dedup, simhash_dedup,
-                          source_mixing, suffix_dedup, token_counts, warc_archive)
+from perkflow.llm import (components, decontamination, exact_dedup, language_id, line_dedup, passage_dedup, queries,
+                          simhash_dedup, source_mixing, suffix_dedup, token_counts, warc_archive)
 from perkflow.llm.suffix_array import suffix_array
 from perkflow.session import run_folder
 from tests.llm import plain
@@ -182,6 +182,23 @@ def test_source_mix(docs, texts):
     assert all(0 <= r.mix_position <= 1 for r in order) and order == sorted(order, key=lambda r: r.mix_position)
 
 
+def test_source_mix_counts_what_the_mix_holds(spark, monkeypatch):
+    rows = [(1, "four words of text", "a")] * 5 + [(2, "word " * 60, "b"), (3, None, "b"), (3, None, "b"), (None, " ", None)]
+    folder = run_folder(spark, "mix")
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{folder}/documents.parquet")
+    table = spark.read.parquet(f"{folder}/documents.parquet")
+    # Source a is due 80 * 5 / 8 = 50 words; the source without words leaves its share to the others, which makes 57.
+    mix = source_mixing.mixed_documents(table).collect()
+    assert [sum(r.mix_words for r in mix if r.source == s) for s in "ab"] == [57, 23]
+    found = queries.source_mix(spark, folder).collect()
+    assert sorted((r.doc_id or 0, r["size"], r.source_size, r.taken) for r in found) == [
+        (0, 0, 0, 0), (1, 4, 20, 9), (1, 4, 20, 12), (1, 4, 20, 12), (1, 4, 20, 12), (1, 4, 20, 12), (2, 60, 60, 23), (3, 0, 60, 0), (3, 0, 60, 0)]
+    assert all((r.first_position is None) == (r.taken == 0) for r in found)
+    whole = source_mixing.mixed_documents
+    monkeypatch.setattr(source_mixing, "mixed_documents", lambda *a, **k: whole(*a, **k).where("mix_repeat = 0"))
+    assert sorted(r.taken for r in queries.source_mix(spark, folder).collect()) == [4] * 5 + [23]
+
+
 def test_language_identification(spark):
     rng = random.Random(8)
     sounds = {"aa": "ka ri mo tu sela noka".split(), "bb": "strunk blef hold wift grumsk ent".split(), "cc": "жоло рупа нит авек".split()}
